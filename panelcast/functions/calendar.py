@@ -62,15 +62,27 @@ def new_year(date: Column) -> Column:
     return F.dayofyear(date) == 1
 
 
-def legendre_terms(x: Column, order: int) -> list[Column]:
-    """Legendre polynomials ``P_0..P_order`` of ``x`` by the three-term recurrence.
+def with_legendre_terms(df, x: str, order: int, prefix: str = "_p"):
+    """Add Legendre polynomials ``P_0..P_order`` of column ``x`` as columns.
 
     On ``x`` in [-1, 1] they span the same space as ``1, t, ..., t^order`` but
     keep the normal equations well conditioned, so a high-order trend fit is
-    the exact least-squares polynomial rather than round-off.
+    the exact least-squares polynomial rather than round-off. The terms come
+    from the three-term recurrence folded over an array, one small
+    expression whatever the order.
     """
-    terms = [F.lit(1.0), x]
-    for k in range(1, order):
-        nxt = ((2 * k + 1) * x * terms[k] - k * terms[k - 1]) / (k + 1)
-        terms.append(nxt)
-    return terms[: order + 1]
+    xc = F.col(x).cast("double")
+    seed = F.array(F.lit(1.0), xc)
+
+    def step(acc, k):
+        kd = k.cast("double")
+        nxt = ((2.0 * kd + 1.0) * xc * F.element_at(acc, k + 1) - kd * F.element_at(acc, k)) / (kd + 1.0)
+        return F.concat(acc, F.array(nxt))
+
+    if order >= 2:
+        terms = F.aggregate(F.sequence(F.lit(1), F.lit(order - 1)), seed, step)
+    else:
+        terms = F.slice(seed, 1, order + 1)
+    out = df.withColumn("_legendre", terms)
+    return out.select("*", *[F.col("_legendre").getItem(k).alias(f"{prefix}{k}")
+                             for k in range(order + 1)]).drop("_legendre")

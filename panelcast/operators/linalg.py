@@ -18,6 +18,7 @@ or the series is shorter than the design.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,6 +27,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from panelcast.workers import ship_by_value
+
 DEFAULT_TOL = 1e-10
 
 
@@ -179,3 +182,6 @@ def predict(df: DataFrame, model: DataFrame, keys: list[str], features: list[str
         m = F.broadcast(m)
     joined = df.join(m, keys, "left")
     return joined.withColumn(out, dot(F.col("_coef"), features)).drop("_coef")
+
+
+ship_by_value(sys.modules[__name__])
