@@ -41,9 +41,9 @@ def fill_calendar(current: DataFrame, keys: list[str], time: str = "date",
     """
     measures = measures or {}
     w = Window.partitionBy(*keys).orderBy(time)
-    nxt = F.lead(time).over(w)
-    expanded = current.withColumn(
-        "_day", F.explode(F.sequence(F.col(time), F.coalesce(F.date_sub(nxt, 1), F.col(time)))))
+    with_next = current.withColumn("_next", F.lead(time).over(w))
+    last_day = F.coalesce(F.date_sub(F.col("_next"), 1), F.col(time))
+    expanded = with_next.withColumn("_day", F.explode(F.sequence(F.col(time), last_day)))
     observed = F.col("_day") == F.col(time)
     cols = [F.col(k) for k in keys]
     for name in current.columns:
