@@ -20,19 +20,22 @@ SERIES_KEY = ["store_nbr", "family", "date"]
 CURRENT_COLUMNS = ["store_nbr", "family", "date", "sales", "onpromotion", "id", "ingested_at"]
 FEED_COLUMNS = ["id", "store_nbr", "family", "date", "sales", "onpromotion", "ingested_at"]
 
-# Validation rules, checked in this order; a record is filed under the first it breaks.
-RULES = [
-    ("family_missing", F.col("family").isNull()),
-    ("sales_missing", F.col("sales").isNull() | F.isnan("sales")),
-    ("sales_negative", F.col("sales") < 0),
-    ("promotion_negative", F.col("onpromotion") < 0),
-]
+
+
+def rules() -> list[tuple[str, Column]]:
+    """Validation rules, checked in this order; a record is filed under the first it breaks."""
+    return [
+        ("family_missing", F.col("family").isNull()),
+        ("sales_missing", F.col("sales").isNull() | F.isnan("sales")),
+        ("sales_negative", F.col("sales") < 0),
+        ("promotion_negative", F.col("onpromotion") < 0),
+    ]
 
 
 def rejection_reason() -> Column:
     """Name of the first broken rule, or null for a valid record."""
     expr = None
-    for reason, broken in RULES:
+    for reason, broken in rules():
         expr = F.when(broken, F.lit(reason)) if expr is None else expr.when(broken, F.lit(reason))
     return expr.otherwise(F.lit(None).cast("string"))
 
@@ -40,7 +43,7 @@ def rejection_reason() -> Column:
 def is_valid() -> Column:
     """True for a record that breaks no rule."""
     ok = F.lit(True)
-    for _, broken in RULES:
+    for _, broken in rules():
         ok = ok & ~F.coalesce(broken, F.lit(False))
     return ok
 

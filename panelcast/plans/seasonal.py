@@ -178,3 +178,30 @@ def supplies_holdout_rmsle(spark: SparkSession, tables_dir: str) -> DataFrame:
     fc = supplies_forecast(spark, tables_dir)
     return fc.groupBy("split").agg(F.count(F.lit(1)).alias("n_rows"),
                                    rmsle(F.col("prediction"), F.col("sales")).alias("rmsle"))
+
+
+def curve_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Actual, smoothed, cubic-trend and seasonal curves of average daily sales, one long table."""
+    from panelcast.plans.series import average_sales_moving_average, cubic_trend_forecast
+
+    avg = C.average_series(spark, tables_dir)
+    parts = [
+        avg.select("date", F.lit("actual").alias("kind"), F.col("sales").alias("value")),
+        average_sales_moving_average(spark, tables_dir).select(
+            "date", F.lit("moving_average").alias("kind"), F.col("trend").alias("value")),
+        cubic_trend_forecast(spark, tables_dir).select(
+            "date", F.concat(F.lit("cubic_"), F.col("kind")).alias("kind"), "value"),
+        seasonal_fit_2017(spark, tables_dir).select(
+            "date", F.lit("seasonal").alias("kind"), F.col("fitted").alias("value")),
+        holiday_seasonal_fit(spark, tables_dir).select(
+            "date", F.lit("seasonal_holiday").alias("kind"), F.col("fitted").alias("value")),
+    ]
+    table = parts[0]
+    for part in parts[1:]:
+        table = table.unionByName(part)
+    return table.where(F.col("value").isNotNull())
+
+
+def forecast_curve_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The chart curves of average daily sales, written as one long table."""
+    return C.publish(spark, curve_table(spark, tables_dir), "forecast_curves")

@@ -16,7 +16,10 @@ from panelcast.operators.trend import polynomial_forecast
 from panelcast.operators.windows import lag_of, position, rolling
 from panelcast.plans import common as C
 
-WHOLE = Window.partitionBy()
+
+def _whole():
+    """The whole (aggregated, calendar-bounded) series as one window."""
+    return Window.partitionBy()
 
 
 def daily_average_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -27,8 +30,8 @@ def daily_average_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _time_trend(df: DataFrame, value: str) -> DataFrame:
     numbered = df.select("date", F.col(value).cast("double").alias(value),
                          position([], "date", 0).alias("time"))
-    slope = F.regr_slope(value, "time").over(WHOLE)
-    intercept = F.regr_intercept(value, "time").over(WHOLE)
+    slope = F.regr_slope(value, "time").over(_whole())
+    intercept = F.regr_intercept(value, "time").over(_whole())
     return numbered.select("date", "time", value,
                            (intercept + slope * F.col("time")).alias("fitted"))
 
@@ -48,8 +51,8 @@ def average_sales_lag_regression(spark: SparkSession, tables_dir: str) -> DataFr
     avg = C.average_series(spark, tables_dir)
     lagged = avg.select("date", "sales", lag_of("sales", 1, [], "date").alias("lag_1")) \
         .where(F.col("lag_1").isNotNull())
-    slope = F.regr_slope("sales", "lag_1").over(WHOLE)
-    intercept = F.regr_intercept("sales", "lag_1").over(WHOLE)
+    slope = F.regr_slope("sales", "lag_1").over(_whole())
+    intercept = F.regr_intercept("sales", "lag_1").over(_whole())
     return lagged.select("date", "lag_1", "sales",
                          (intercept + slope * F.col("lag_1")).alias("fitted"))
 
