@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.functions.calendar import SEASONAL_TERMS, new_year, seasonal_terms
-from panelcast.operators.linalg import dot_literal, least_squares, least_squares_pooled, predict
+from panelcast.operators.linalg import (
+    coefficient_lookup, dot, dot_literal, least_squares, least_squares_per_label, least_squares_pooled, predict,
+)
 
 
 def with_seasonal_design(df: DataFrame, t: str = "t", time: str = "date",
@@ -55,12 +57,17 @@ def project(df: DataFrame, keys: list[str], features: list[str], target: str,
     """Add ``out`` = least-squares projection of ``target`` on ``features``, per key.
 
     Without keys the single fit is solved from its summed cross products on
-    the driver and inlined as literals. With keys every key is fitted in one
-    pass (see ``linalg``); ``bounded_keys`` broadcasts the per-key model when
-    the keys are a small fixed dimension such as product family.
+    the driver and inlined as literals. With one key that is a small fixed
+    dimension (``bounded_keys``, such as product family) the per-label sums
+    are solved on the driver and applied through a literal map, so scoring
+    needs no join. Otherwise every key is fitted in one distributed pass and
+    the model joins back on the keys (see ``linalg``).
     """
     if not keys:
         beta, _, _, _ = least_squares_pooled(df, features, target)
         return df.withColumn(out, dot_literal(beta[:, 0], features))
+    if bounded_keys and len(keys) == 1:
+        fits = least_squares_per_label(df, keys[0], features, target)
+        return df.withColumn(out, dot(coefficient_lookup(fits, keys[0]), features))
     model = least_squares(df, keys, features, target)
     return predict(df, model, keys, features, out, broadcast_model=bounded_keys).drop("_rank")

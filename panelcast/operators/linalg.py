@@ -152,6 +152,34 @@ def least_squares_pooled(df: DataFrame, features: list[str], targets: list[str]
     return beta, mask, rank, int(row["n"])
 
 
+def least_squares_per_label(df: DataFrame, key: str, features: list[str], target: str,
+                            tol: float = DEFAULT_TOL) -> dict:
+    """Fit per value of ``key`` when ``key`` is a small fixed dimension (such as family).
+
+    The per-key sums are computed distributed; the few rows of sums (one per
+    label, ``(p + 1)^2 / 2`` numbers each) are solved on the driver, which
+    avoids a Python worker for a handful of tiny systems. Returns
+    ``{label: (beta, kept, rank, n)}``.
+    """
+    p = len(features)
+    fits = {}
+    for row in gram(df, [key], features, [target]).collect():
+        full = unpack(row["zz"], p + 1)
+        beta, mask, rank = solve_normal_equations(full[:p, :p], full[:p, p:], tol)
+        fits[row[key]] = (beta[:, 0], mask, rank, int(row["n"]))
+    return fits
+
+
+def coefficient_lookup(fits: dict, key: str) -> Column:
+    """The row's coefficient array, looked up by its label in a literal map."""
+    if not fits:
+        return F.lit(None).cast("array<double>")
+    entries = []
+    for label, (beta, *_rest) in fits.items():
+        entries += [F.lit(label), F.array(*[F.lit(float(b)) for b in beta])]
+    return F.try_element_at(F.create_map(*entries), F.col(key))
+
+
 def dot(coef: Column, features: list[str], offset: int = 0) -> Column:
     """``sum_i coef[offset + i] * feature_i`` as one column expression."""
     total = None
