@@ -205,3 +205,34 @@ def curve_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 def forecast_curve_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The chart curves of average daily sales, written as one long table."""
     return C.publish(spark, curve_table(spark, tables_dir), "forecast_curves")
+
+
+def seasonal_coefficient_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-term estimates of the 2017 seasonal fit of average sales.
+
+    Terms that add no rank (judged left to right) get estimate 0 and
+    ``kept = false``, so the table is unique even for collinear designs.
+    """
+    rows = _average_in_range(spark, tables_dir)
+    beta, kept, _, _ = least_squares_pooled(rows, SEASONAL_TERMS, "sales")
+    data = [(i + 1, term, float(beta[i, 0]), bool(kept[i])) for i, term in enumerate(SEASONAL_TERMS)]
+    return spark.createDataFrame(data, "position int, term string, estimate double, kept boolean")
+
+
+def holiday_effect_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per family, the estimated effect of each holiday name in its seasonal plus holiday fit.
+
+    Names that add no rank for a family (for instance a holiday falling on a
+    day the family did not sell) get a null effect.
+    """
+    from panelcast.operators.linalg import least_squares_per_label
+
+    ev = range_events(spark, tables_dir)
+    names = event_names(ev)
+    rows = with_event_indicators(_family_in_range(spark, tables_dir, new_year=False), ev, names)
+    feats = [*SEASONAL_TERMS, *indicator_columns(names)]
+    fits = least_squares_per_label(rows, "family", feats, "sales")
+    offset = len(SEASONAL_TERMS)
+    data = [(fam, name, float(beta[offset + j]) if kept[offset + j] else None)
+            for fam, (beta, kept, _, _) in sorted(fits.items()) for j, name in enumerate(names)]
+    return spark.createDataFrame(data, "family string, description string, effect double")

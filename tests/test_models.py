@@ -213,3 +213,33 @@ def test_trend_shape_comparison(spark, tables):
         assert got.loc[m, "rmse"] == pytest.approx(v, rel=1e-6)
     order = sorted(expect, key=expect.get)
     assert [got.loc[m, "rank"] for m in order] == [1, 2, 3]
+
+
+def test_seasonal_coefficients_reproduce_the_fit(spark, tables):
+    coefs = spark_frame(seasonal.seasonal_coefficient_table(spark, tables)).sort_values("position")
+    avg = average_series(tables)
+    rng = avg[(avg.date >= START) & (avg.date <= END)].reset_index(drop=True)
+    x = seasonal_design(rng.date, np.arange(1, len(rng) + 1))
+    fitted, _ = project(x, rng.sales.to_numpy())
+    assert np.allclose(x @ coefs.estimate.astype(float).to_numpy(), fitted, rtol=1e-7, atol=1e-6)
+    assert all(coefs.estimate[~coefs.kept.astype(bool)] == 0)
+
+
+def test_holiday_effects_match_lstsq(spark, tables):
+    panel = family_panel(tables)
+    ev = duckdb_frame(tables, "SELECT date, description FROM holiday_events WHERE locale IN "
+                              "('National', 'Regional') AND date BETWEEN DATE '2017-01-01' AND DATE '2017-08-15'")
+    ev["date"] = pd.to_datetime(ev["date"])
+    names = sorted(set(ev.description))
+    got = spark_frame(seasonal.holiday_effect_table(spark, tables))
+    fam = "PANTRY STAPLES"
+    part = panel[(panel.family == fam) & (panel.date >= START) & (panel.date <= END)].sort_values("date")
+    ind = [part.date.isin(ev[ev.description == n].date).to_numpy().astype(float) for n in names]
+    x = np.column_stack([seasonal_design(part.date, np.arange(1, len(part) + 1)), *ind])
+    fitted, _ = project(x, part.sales.astype(float).to_numpy())
+    mine = got[got.family == fam].set_index("description").effect
+    # where every name adds rank the effects are unique and must equal lstsq's
+    if np.linalg.matrix_rank(x) == x.shape[1]:
+        _, beta = project(x, part.sales.astype(float).to_numpy())
+        for j, n in enumerate(names):
+            assert float(mine[n]) == pytest.approx(beta[16 + j], rel=1e-6, abs=1e-6)
