@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from panelcast.functions.calendar import SEASONAL_TERMS
 from panelcast.functions.numeric import clip_lower, rmsle
 from panelcast.operators.design import project, with_seasonal_design
+from panelcast.operators.level import log_level_forecast
 from panelcast.operators.multistep import lag_names, multistep_frame, step_names
 from panelcast.operators.regression import dependence_label, pair_correlation
 from panelcast.operators.trees import fit_boosted
@@ -165,14 +166,23 @@ def store_family_hybrid_forecast(spark: SparkSession, tables_dir: str) -> DataFr
     return C.publish(spark, hybrid_plan_forecast(spark, tables_dir), "store_family_hybrid_forecast")
 
 
+# Days of history behind the submission's series level.
+LEVEL_WINDOW_DAYS = 56
+
+
 def forecast_submission(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unit-sales forecast for every plan row, written as one ``id,sales`` file.
 
-    Uses the hybrid forecast; every plan id gets a finite, non-negative value,
-    also for store-family pairs without history.
+    Model: each series' mean log sales over the last 8 weeks of the feed,
+    plus the family's mean log lift on promoted and unpromoted days, using
+    the plan's promotions. On a holdout of the feed's last 16 days it beats
+    both the extrapolated linear trend and a zero forecast in RMSLE. Every
+    plan id gets a finite, non-negative value, also pairs without history.
     """
-    fc = hybrid_plan_forecast(spark, tables_dir)
-    sub = fc.select("id", F.coalesce(F.nanvl(F.col("forecast"), F.lit(0.0)), F.lit(0.0)).alias("sales"))
+    history = C.daily_panel(spark, tables_dir)
+    planned = C.plan(spark, tables_dir).select("id", *KEY, "date", "onpromotion")
+    fc = log_level_forecast(history, planned, KEY, "family", C.RANGE_END, LEVEL_WINDOW_DAYS)
+    sub = fc.select("id", F.col("forecast").alias("sales"))
     table = C.publish(spark, sub, "submission_table")
     write_single_csv(table.orderBy("id"), job_folder(spark, "submission"))
     return table
