@@ -116,11 +116,24 @@ def store_family_multistep_table(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def future_covariate_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Promotion lag, lead and centred weekly sum for every plan row, history included."""
-    history = C.daily_panel(spark, tables_dir).select(
-        *KEY, "date", "onpromotion", F.lit(None).cast("long").alias("id"))
+    """Promotion lag, lead and centred weekly sum for every plan row, history included.
+
+    Offsets count rows, so a plan row can reach back at most three rows into
+    its series' history: only each series' last three panel rows (and any
+    rows dated inside the plan) are kept, by a window on the panel's existing
+    store-family clustering, before they are combined with the plan, instead
+    of re-shuffling the whole panel.
+    """
+    panel = C.daily_panel(spark, tables_dir)
     planned = C.plan(spark, tables_dir).select(*KEY, "date", "onpromotion", "id")
-    both = history.unionByName(planned)
+    first_planned = planned.agg(F.min("date")).first()[0]
+    back = F.row_number().over(Window.partitionBy(*KEY).orderBy(F.col("date").desc()))
+    keep = F.col("_back") <= 3
+    if first_planned is not None:
+        keep = keep | (F.col("date") >= F.lit(first_planned))
+    tail = panel.withColumn("_back", back).where(keep).select(
+        *KEY, "date", "onpromotion", F.lit(None).cast("long").alias("id"))
+    both = tail.unionByName(planned)
     frame = Window.partitionBy(*KEY).orderBy("date").rowsBetween(-3, 3)
     full = (F.count(F.lit(1)).over(frame) == 7) & (F.count("onpromotion").over(frame) == 7)
     feats = both.select(
