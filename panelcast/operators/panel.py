@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,19 +19,48 @@ def mean_by_period(df: DataFrame, keys: list[str], time: str, cols: list[str]) -
               .agg(*[F.avg(F.col(c).cast("double")).alias(c) for c in cols]))
 
 
+def period_bounds(label: str) -> tuple[dt.date, dt.date]:
+    """First and last day of a partial date: '2017', '2017-07' or '2017-07-01'."""
+    parts = [int(p) for p in label.split("-")]
+    if len(parts) == 1:
+        return dt.date(parts[0], 1, 1), dt.date(parts[0], 12, 31)
+    if len(parts) == 2:
+        first = dt.date(parts[0], parts[1], 1)
+        nxt = dt.date(parts[0] + (parts[1] == 12), parts[1] % 12 + 1, 1)
+        return first, nxt - dt.timedelta(days=1)
+    day = dt.date(*parts)
+    return day, day
+
+
 def slice_time(df: DataFrame, time: str, start: str | None, end: str | None) -> DataFrame:
-    """Rows whose ``time`` is in ``[start, end]``; either end may be open.
+    """Rows whose ``time`` lies from the start of ``start`` to the end of ``end``.
 
-    A date bound on a stored column reaches the Parquet scan as a pushed filter.
+    Bounds may be partial dates: ``slice_time(df, "date", "2017", "2017")`` is
+    the whole year. Either end may be open. The bounds are literal dates, so
+    on a stored column they reach the Parquet scan as pushed filters.
     """
     cond = F.lit(True)
     if start is not None:
-        cond = cond & (F.col(time) >= F.to_date(F.lit(start)))
+        cond = cond & (F.col(time) >= F.lit(period_bounds(start)[0]))
     if end is not None:
-        cond = cond & (F.col(time) <= F.to_date(F.lit(end)))
+        cond = cond & (F.col(time) <= F.lit(period_bounds(end)[1]))
     return df.where(cond)
 
 
+def split_last_n(df: DataFrame, keys: list[str], time: str, n: int, out: str = "split") -> DataFrame:
+    """Label the last ``n`` rows of each series 'valid' and the rest 'train' (no shuffling)."""
+    from panelcast.operators.windows import series_window
+
+    back = F.row_number().over(series_window(keys, time).orderBy(F.col(time).desc())) \
+        if keys else F.row_number().over(Window.orderBy(F.col(time).desc()))
+    return df.withColumn(out, F.when(back <= n, F.lit("valid")).otherwise(F.lit("train")))
+
+
+def split_at(time: str, cutoff: str) -> "F.Column":
+    """'train' through ``cutoff`` inclusive, 'valid' after it."""
+    return F.when(F.col(time) <= F.lit(period_bounds(cutoff)[1]), F.lit("train")).otherwise(F.lit("valid"))
+
+
 def fill_calendar(current: DataFrame, keys: list[str], time: str = "date",
                   measures: dict[str, object] | None = None) -> DataFrame:
     """Calendar-complete daily rows per series, from its first to its last date.

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.operators.cleaning import current_sales
-from panelcast.operators.panel import fill_calendar, label_codes, mean_by_period, slice_time
+from panelcast.operators.panel import fill_calendar, label_codes, mean_by_period, slice_time, split_at
 from panelcast.sources.tables import (
     read_ar_series, read_book_sales, read_holiday_events, read_promo_plan,
     read_retail_monthly, read_store_sales, table_path,
@@ -85,7 +85,8 @@ def family_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cutoff_split(time: str = "date"):
-    return F.when(F.col(time) <= F.to_date(F.lit(HOLDOUT_CUTOFF)), F.lit("train")).otherwise(F.lit("valid"))
+    """'train' through the holdout cutoff, 'valid' after it."""
+    return split_at(time, HOLDOUT_CUTOFF)
 
 
 def publish(spark: SparkSession, df: DataFrame, name: str,

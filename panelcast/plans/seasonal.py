@@ -19,6 +19,7 @@ from panelcast.operators.design import (
 from panelcast.operators.diagnostics import partial_autocorrelation as pacf_table
 from panelcast.operators.diagnostics import periodogram
 from panelcast.operators.linalg import dot_literal, least_squares_pooled
+from panelcast.operators.panel import split_last_n
 from panelcast.operators.windows import lag_of, lead_of, position
 from panelcast.plans import common as C
 
@@ -161,8 +162,7 @@ def supplies_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
         lag_of("deseason", 1, [], "date").alias("deseason_lag_1"),
         lag_of("onpromotion", 1, [], "date").alias("promo_lag_1"),
         lead_of("onpromotion", 1, [], "date").alias("promo_lead_1")).dropna(subset=feats)
-    ranked = framed.withColumn("_back", F.row_number().over(Window.orderBy(F.col("date").desc())))
-    split = ranked.withColumn("split", F.when(F.col("_back") <= C.HOLDOUT_ROWS, "valid").otherwise("train"))
+    split = split_last_n(framed, [], "date", C.HOLDOUT_ROWS)
     beta, _, _, _ = least_squares_pooled(split.where(F.col("split") == "train"), feats, "sales")
     return split.select("date", "split", "sales",
                         clip_lower(dot_literal(beta[:, 0], feats)).alias("prediction"))

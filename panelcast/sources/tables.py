@@ -10,6 +10,7 @@ same tables delivered as text.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 STORE_SALES_SCHEMA = T.StructType([
@@ -66,15 +67,29 @@ def table_path(tables_dir: str, name: str) -> str:
 
 def _read(spark: SparkSession, path: str, schema: T.StructType, fmt: str,
           options: dict | None) -> DataFrame:
-    reader = spark.read.schema(schema)
     if fmt == "csv":
-        reader = reader.option("header", "true").option("dateFormat", "yyyy-MM-dd") \
-            .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]")
+        return _read_csv(spark, path, schema, options)
+    reader = spark.read.schema(schema)
     for key, value in (options or {}).items():
         reader = reader.option(key, value)
     return reader.format(fmt).load(path)
 
 
+def _read_csv(spark: SparkSession, path: str, schema: T.StructType, options: dict | None) -> DataFrame:
+    """Header CSV: columns are found by header name, then cast to the declared types.
+
+    Spark binds a user schema to CSV columns by position, so a file whose
+    columns come in another order would be misread; reading text and casting
+    by name avoids that. Unparseable values become null.
+    """
+    reader = spark.read.option("header", "true").option("inferSchema", "false")
+    for key, value in (options or {}).items():
+        reader = reader.option(key, value)
+    text = reader.csv(path)
+    return text.select(*[F.expr(f"try_cast(`{f.name}` AS {f.dataType.simpleString()})").alias(f.name)
+                         for f in schema.fields])
+
+
 def read_store_sales(spark: SparkSession, path: str, fmt: str = "parquet",
                      options: dict | None = None) -> DataFrame:
     """The raw point-of-sale feed, as delivered (repeats, restatements and all)."""
