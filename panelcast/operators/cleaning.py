@@ -60,28 +60,20 @@ def quarantine(feed: DataFrame) -> DataFrame:
                 .select(*FEED_COLUMNS, rejection_reason().alias("reason")))
 
 
-def latest_per_key(rows: DataFrame, cluster_by: list[str] | None = None) -> DataFrame:
+def latest_per_key(rows: DataFrame) -> DataFrame:
     """One row per store, family and date: the latest arrival, ties to the larger id.
 
-    ``cluster_by`` (a prefix of the key, such as store and family) shuffles
-    the rows by those columns first; the aggregate and any later window or
-    aggregate on the same columns then need no further shuffle.
+    Copies and superseded records are dropped map-side before the shuffle, so
+    even one record repeated many times costs only one row per partition.
     """
-    if cluster_by:
-        rows = rows.repartition(*cluster_by)
     winner = F.max(F.struct("ingested_at", "id", "sales", "onpromotion")).alias("w")
     return (rows.groupBy(*SERIES_KEY).agg(winner)
                 .select(*SERIES_KEY, "w.sales", "w.onpromotion", "w.id", "w.ingested_at"))
 
 
-def current_sales(feed: DataFrame, cluster_by: list[str] | None = None) -> DataFrame:
-    """The current table: latest valid record per store, family and sales day.
-
-    Pass ``cluster_by=["store_nbr", "family"]`` when the next step works per
-    store-family series: each series is bounded by the calendar, so the
-    clustering cannot skew, and it saves the series-level shuffle.
-    """
-    return latest_per_key(valid_rows(feed), cluster_by)
+def current_sales(feed: DataFrame) -> DataFrame:
+    """The current table: latest valid record per store, family and sales day."""
+    return latest_per_key(valid_rows(feed))
 
 
 def merge_current(existing: DataFrame, batch: DataFrame) -> DataFrame:

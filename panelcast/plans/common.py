@@ -54,9 +54,9 @@ def ar_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_ar_series(spark, table_path(tables_dir, "ar_series"))
 
 
-def current(spark: SparkSession, tables_dir: str, by_series: bool = False) -> DataFrame:
-    """Latest valid record per store, family and sales day (clustered by series if asked)."""
-    return current_sales(feed(spark, tables_dir), ["store_nbr", "family"] if by_series else None)
+def current(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest valid record per store, family and sales day."""
+    return current_sales(feed(spark, tables_dir))
 
 
 def average_series(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -74,8 +74,13 @@ def in_range(df: DataFrame, time: str = "date") -> DataFrame:
 
 
 def daily_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Calendar-complete store and family series; unreported days are zero sales."""
-    cur = current(spark, tables_dir, by_series=True).select("store_nbr", "family", "date", "sales", "onpromotion")
+    """Calendar-complete store and family series; unreported days are zero sales.
+
+    Two shuffles on purpose: the latest-record aggregate drops copies
+    map-side (a record repeated many times stays cheap), then the series
+    window moves only deduplicated rows, at most one per series and day.
+    """
+    cur = current(spark, tables_dir).select("store_nbr", "family", "date", "sales", "onpromotion")
     return fill_calendar(cur, ["store_nbr", "family"], "date", {"sales": 0.0, "onpromotion": 0})
 
 
