@@ -44,10 +44,12 @@ def gram(df: DataFrame, keys: list[str], features: list[str], targets: list[str]
     """
     cols = [*features, *targets]
     complete = df.dropna(subset=cols)
-    z = [F.col(c).cast("double") for c in cols]
-    sums = [F.sum(z[i] * z[j]) for i, j in _pairs(len(cols))]
+    z = [f"CAST(`{c}` AS DOUBLE)" for c in cols]
+    # One SQL expression for all sums: hundreds of Column objects would each
+    # cost driver round trips to build, for the same plan.
+    sums = ", ".join(f"sum({z[i]} * {z[j]})" for i, j in _pairs(len(cols)))
     return complete.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"),
-                                       F.array(*sums).alias("zz"))
+                                       F.expr(f"array({sums})").alias("zz"))
 
 
 def unpack(packed, m: int) -> np.ndarray:
