@@ -68,6 +68,7 @@ def project(df: DataFrame, keys: list[str], features: list[str], target: str,
         return df.withColumn(out, dot_literal(beta[:, 0], features))
     if bounded_keys and len(keys) == 1:
         fits = least_squares_per_label(df, keys[0], features, target)
-        return df.withColumn(out, dot(coefficient_lookup(fits, keys[0]), features))
+        with_coef = df.withColumn("_coef", coefficient_lookup(fits, keys[0]))
+        return with_coef.withColumn(out, dot(F.col("_coef"), features)).drop("_coef")
     model = least_squares(df, keys, features, target)
     return predict(df, model, keys, features, out, broadcast_model=bounded_keys).drop("_rank")

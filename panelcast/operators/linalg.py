@@ -172,14 +172,28 @@ def least_squares_per_label(df: DataFrame, key: str, features: list[str], target
     return fits
 
 
+def _sql_double(value: float) -> str:
+    value = float(value)
+    if value != value or value in (float("inf"), float("-inf")):
+        return f"CAST('{value}' AS DOUBLE)"
+    return f"{value!r}D"
+
+
+def _sql_string(value: str) -> str:
+    return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def coefficient_lookup(fits: dict, key: str) -> Column:
-    """The row's coefficient array, looked up by its label in a literal map."""
+    """The row's coefficient array, looked up by its label in a literal map.
+
+    The map is written as one SQL expression (a few hundred literals built
+    as Column objects would each cost a driver round trip).
+    """
     if not fits:
         return F.lit(None).cast("array<double>")
-    entries = []
-    for label, (beta, *_rest) in fits.items():
-        entries += [F.lit(label), F.array(*[F.lit(float(b)) for b in beta])]
-    return F.try_element_at(F.create_map(*entries), F.col(key))
+    entries = ", ".join(f"{_sql_string(label)}, array({', '.join(_sql_double(b) for b in beta)})"
+                        for label, (beta, *_rest) in fits.items())
+    return F.expr(f"try_element_at(map({entries}), `{key}`)")
 
 
 def dot(coef: Column, features: list[str], offset: int = 0) -> Column:

@@ -108,3 +108,17 @@ def publish(spark: SparkSession, df: DataFrame, name: str,
     write_table(df, path, partition_by)
     out = spark.read.parquet(path)
     return out.select(*df.columns)
+
+
+def materialize_small(df: DataFrame) -> DataFrame:
+    """Compute a family- or day-level table once and cut its lineage.
+
+    For tables bounded by families x days (never by stores or raw rows),
+    jobs that fit and then score would otherwise recompute them from the raw
+    feed on every pass. A reliable checkpoint in the shared checkpoint folder
+    is cheap at that size and survives the loss of an executor.
+    """
+    from panelcast.session import checkpoint_root
+
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

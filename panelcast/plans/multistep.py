@@ -34,7 +34,7 @@ def training_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     panel = _ranged_panel(spark, tables_dir)
     codes = label_codes(panel, "family", "family_code")
     framed = multistep_frame(panel, ["family"], "date", "sales", LAGS, STEPS)
-    return framed.join(F.broadcast(codes), "family").select(*TABLE_COLUMNS)
+    return C.materialize_small(framed.join(F.broadcast(codes), "family").select(*TABLE_COLUMNS))
 
 
 def multistep_training_table(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -28,13 +28,13 @@ DESIGN_WITH_NEW_YEAR = [*SEASONAL_TERMS, "new_year"]
 
 def _average_in_range(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = C.in_range(C.average_series(spark, tables_dir)).select("date", "sales")
-    return with_seasonal_design(rows.withColumn("t", position([], "date", 1)))
+    return C.materialize_small(with_seasonal_design(rows.withColumn("t", position([], "date", 1))))
 
 
 def _family_in_range(spark: SparkSession, tables_dir: str, new_year: bool) -> DataFrame:
     rows = C.in_range(C.family_panel(spark, tables_dir)).select("family", "date", "sales", "onpromotion")
-    return with_seasonal_design(rows.withColumn("t", position(["family"], "date", 1)),
-                                extra_new_year=new_year)
+    return C.materialize_small(with_seasonal_design(rows.withColumn("t", position(["family"], "date", 1)),
+                                                    extra_new_year=new_year))
 
 
 def range_events(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -153,8 +153,8 @@ def supplies_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     level. The last 30 complete rows are held out.
     """
     fam = C.in_range(C.family_panel(spark, tables_dir)).where(F.col("family") == C.SUPPLIES_FAMILY)
-    rows = with_seasonal_design(fam.select("date", "sales", "onpromotion")
-                                .withColumn("t", position([], "date", 1)), extra_new_year=True)
+    rows = C.materialize_small(with_seasonal_design(fam.select("date", "sales", "onpromotion")
+                                                    .withColumn("t", position([], "date", 1)), extra_new_year=True))
     des = project(rows, [], DESIGN_WITH_NEW_YEAR, "sales", out="season")
     feats = ["deseason_lag_1", "promo_lag_1", "onpromotion", "promo_lead_1"]
     framed = des.withColumn("deseason", F.col("sales") - F.col("season")).select(

@@ -89,23 +89,23 @@ def average_sales_moving_average(spark: SparkSession, tables_dir: str) -> DataFr
 
 def cubic_trend_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cubic time trend of average daily sales, fitted and extended 90 days (unclipped)."""
-    return polynomial_forecast(C.average_series(spark, tables_dir), "date", "sales", 3,
+    return polynomial_forecast(C.materialize_small(C.average_series(spark, tables_dir)), "date", "sales", 3,
                                C.TREND_HORIZON)
 
 
 def order11_trend_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Order-11 polynomial trend of average daily sales, fitted and extended 90 days."""
-    return polynomial_forecast(C.average_series(spark, tables_dir), "date", "sales", 11,
+    return polynomial_forecast(C.materialize_small(C.average_series(spark, tables_dir)), "date", "sales", 11,
                                C.TREND_HORIZON)
 
 
 def trend_shape_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Linear, quadratic and exponential trends of monthly food sales ranked by RMSE."""
     monthly = C.retail_monthly(spark, tables_dir).where(F.col("food_and_beverage").isNotNull())
-    rows = monthly.select(F.col("food_and_beverage").alias("y"),
-                          position([], "month", 1).cast("double").alias("t")) \
-        .select("y", "t", F.lit(1.0).alias("const"), (F.col("t") * F.col("t")).alias("t2"),
-                F.when(F.col("y") > 0, F.log("y")).alias("log_y"))
+    rows = C.materialize_small(monthly.select(F.col("food_and_beverage").alias("y"),
+                                              position([], "month", 1).cast("double").alias("t"))
+                               .select("y", "t", F.lit(1.0).alias("const"), (F.col("t") * F.col("t")).alias("t2"),
+                                       F.when(F.col("y") > 0, F.log("y")).alias("log_y")))
     results = []
     for model, feats in (("linear", ["const", "t"]), ("quadratic", ["const", "t", "t2"])):
         beta, _, _, _ = least_squares_pooled(rows, feats, "y")

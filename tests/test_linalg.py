@@ -55,3 +55,16 @@ def test_grouped_fit_and_predict(spark):
     for key, part in fitted.groupby("key"):
         xs = np.column_stack([np.ones(len(part)), part["x"].to_numpy()])
         assert np.allclose(part["fitted"].to_numpy(), projection(xs, part["y"].to_numpy()), atol=1e-8)
+
+
+def test_coefficient_lookup_with_awkward_labels(spark):
+    from pyspark.sql import functions as F
+
+    from panelcast.operators.linalg import coefficient_lookup, dot
+
+    # made-up labels with a comma, a quote and a backslash
+    fits = {"A, B": (np.array([1.5, 1e-300]), None, 2, 3), "O'Neil\\x": (np.array([-2.0, 3.25]), None, 2, 3)}
+    df = spark.createDataFrame([("A, B", 2.0), ("O'Neil\\x", 2.0), ("none", 1.0)], "k string, x double")
+    out = df.withColumn("c", coefficient_lookup(fits, "k")).withColumn("v", dot(F.col("c"), ["x", "x"]))
+    got = {r.k: r.v for r in out.collect()}
+    assert got["A, B"] == pytest.approx(3.0) and got["O'Neil\\x"] == pytest.approx(2.5) and got["none"] is None
