@@ -21,7 +21,6 @@ WITH valid AS (
   SELECT r.family, r.date, r.sales, r.onpromotion, p.t, c.family_code, day(r.date) AS dom,
          CASE WHEN r.date <= DATE '2017-07-01' THEN 'train' ELSE 'valid' END AS split
   FROM ranged r JOIN pos p USING (date) JOIN codes c USING (family)
-  WHERE r.onpromotion IS NOT NULL
 ), fit AS (
   SELECT family,
          regr_sxy(CASE WHEN split = 'train' THEN sales END, t)
@@ -33,14 +32,14 @@ WITH valid AS (
   SELECT r.*, (f.my - f.b * f.mx) + f.b * r.t AS ridge_fit,
          r.sales - ((f.my - f.b * f.mx) + f.b * r.t) AS residual
   FROM rows_ r JOIN fit f USING (family)
-), tr AS (SELECT * FROM res WHERE split = 'train' AND residual IS NOT NULL),
+), tr AS (SELECT * FROM res WHERE split = 'train' AND residual IS NOT NULL AND onpromotion IS NOT NULL),
 ranked AS (
   SELECT q.family, q.date, q.split, q.ridge_fit, t.residual,
          row_number() OVER (PARTITION BY q.family, q.date
            ORDER BY (q.onpromotion - t.onpromotion) * (q.onpromotion - t.onpromotion)
                   + (q.family_code - t.family_code) * (q.family_code - t.family_code)
                   + (q.dom - t.dom) * (q.dom - t.dom), t.family, t.date) AS k
-  FROM res q CROSS JOIN tr t
+  FROM (SELECT * FROM res WHERE onpromotion IS NOT NULL) q CROSS JOIN tr t
 ), knn AS (
   SELECT family, date, split, ridge_fit, avg(residual) AS knn FROM ranked WHERE k <= 5
   GROUP BY family, date, split, ridge_fit

@@ -154,10 +154,11 @@ def hybrid_plan_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     what the trend misses from promotions, family and day of month.
     """
     codes = C.family_codes(spark, tables_dir).withColumnRenamed("code", "family_code")
-    rows = _ranged(spark, tables_dir).where(F.col("onpromotion").isNotNull())
     whole = Window.partitionBy(*KEY)
     trend = F.regr_intercept("sales", "t").over(whole) + F.regr_slope("sales", "t").over(whole) * F.col("t")
-    train = (rows.withColumn("stage1", F.coalesce(trend, F.lit(0.0)))
+    # the line uses every panel row of the series; stage 2 trains on rows with a known promotion
+    rows = _ranged(spark, tables_dir).withColumn("stage1", F.coalesce(trend, F.lit(0.0)))
+    train = (rows.where(F.col("onpromotion").isNotNull())
                  .join(F.broadcast(codes), "family")
                  .select("sales", "stage1", F.col("onpromotion").cast("double").alias("promo_feature"),
                          "family_code", F.dayofmonth("date").alias("day_of_month"))
