@@ -90,3 +90,17 @@ def test_fill_calendar(spark):
     got = sorted((r.store_nbr, r.date.day, r.sales, r.onpromotion, r.observed) for r in out.collect())
     assert got == [(1, 1, 2.0, 1, True), (1, 2, 0.0, 0, False), (1, 3, 0.0, 0, False),
                    (1, 4, 3.0, None, True), (2, 2, 1.0, 0, True)]
+
+
+def test_retail_load_fails_on_a_repeated_month(spark):
+    from panelcast.plans.ingest import checked_retail_monthly
+    from panelcast.sources.tables import RETAIL_MONTHLY_SCHEMA
+
+    good = [(dt.date(2001, 1, 1), 1.0, 2.0, None), (dt.date(2001, 2, 1), 1.5, 2.0, 3.0),
+            (dt.date(2001, 3, 15), 1.0, 1.0, 1.0), (dt.date(2001, 4, 1), None, 1.0, 1.0)]
+    rows = checked_retail_monthly(spark.createDataFrame(good, RETAIL_MONTHLY_SCHEMA)).collect()
+    assert [r.month.month for r in rows] == [1, 2]
+    assert rows[0].clothing is None
+    repeated = good + [(dt.date(2001, 2, 1), 9.0, 9.0, 9.0)]
+    with pytest.raises(Exception, match="month repeats"):
+        checked_retail_monthly(spark.createDataFrame(repeated, RETAIL_MONTHLY_SCHEMA)).collect()
