@@ -17,6 +17,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SERIES_KEY = ["store_nbr", "family", "date"]
+# Schema of the current table as stored (partitioned by date, so the date comes last).
+CURRENT_STORED_SCHEMA = (
+    "store_nbr bigint, family string, sales double, onpromotion bigint, id bigint, "
+    "ingested_at timestamp_ntz, date date")
 CURRENT_COLUMNS = ["store_nbr", "family", "date", "sales", "onpromotion", "id", "ingested_at"]
 FEED_COLUMNS = ["id", "store_nbr", "family", "date", "sales", "onpromotion", "ingested_at"]
 

@@ -6,12 +6,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panelcast.operators.cleaning import (
-    CURRENT_COLUMNS, current_sales, duplicate_keys, merge_current, quarantine, valid_rows,
-)
+from panelcast.operators.cleaning import CURRENT_COLUMNS, current_sales, duplicate_keys, quarantine
 from panelcast.plans import common as C
 from panelcast.session import job_folder
-from panelcast.sources.sinks import replace_partitions, write_table
+from panelcast.sources.sinks import write_table
 
 QUARANTINE_COLUMNS = ["id", "store_nbr", "family", "date", "sales", "onpromotion", "ingested_at", "reason"]
 UPSERT_STANDIN_CUTOFF = "2017-06-01 00:00:00"
@@ -30,17 +28,15 @@ def load_current_table(feed: DataFrame, current_path: str, quarantine_path: str)
 def merge_batch(spark: SparkSession, current_path: str, batch: DataFrame) -> None:
     """Merge raw records into the current table at ``current_path`` in place.
 
-    Only the sales days that hold a valid batch record are read (partition
-    pruning through the semi-join on those days) and rewritten (dynamic
-    partition overwrite); every other day stays as it is. The merged days are
-    checkpointed first so the write does not read the folder it replaces.
-    Replaying a batch gives back the same rows.
+    Only the sales days that hold a valid batch record are read (their
+    partition folders, found by one directory listing) and rewritten
+    (dynamic partition overwrite); every other day stays as it is. The merged
+    days are checkpointed first so the write does not read the folder it
+    replaces. Replaying a batch gives back the same rows.
     """
-    valid = valid_rows(batch)
-    days = valid.select("date").distinct()
-    existing = spark.read.parquet(current_path).join(days, "date", "left_semi")
-    merged = merge_current(existing.select(*CURRENT_COLUMNS), valid).checkpoint()
-    replace_partitions(merged, current_path, "date")
+    from panelcast.streaming.jobs import merge_into_current
+
+    merge_into_current(spark, batch, current_path)
 
 
 def ingest_store_sales(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -38,3 +38,30 @@ def replace_partitions(df: DataFrame, path: str, partition_by: str,
 def write_single_csv(df: DataFrame, path: str) -> None:
     """Write a small result (such as a submission) as one CSV file with a header."""
     df.coalesce(1).write.mode("overwrite").option("header", "true").csv(path)
+
+
+def partition_values(spark, path: str, column: str) -> set[str]:
+    """Values of ``column`` that have a partition folder under ``path`` (one directory listing)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return set()
+    prefix = f"{column}="
+    return {st.getPath().getName()[len(prefix):] for st in fs.listStatus(hpath)
+            if st.isDirectory() and st.getPath().getName().startswith(prefix)}
+
+
+def read_partitions(spark, path: str, column: str, values, schema) -> DataFrame:
+    """Read only the partitions of ``path`` whose ``column`` value is in ``values``.
+
+    ``values`` is a small set (such as the days a batch touches); the table's
+    other partition folders are neither listed nor read. ``schema`` includes
+    the partition column, so an empty selection still has the right columns.
+    """
+    present = partition_values(spark, path, column)
+    wanted = sorted(str(v) for v in values if str(v) in present)
+    if not wanted:
+        return spark.createDataFrame([], schema)
+    paths = [f"{path.rstrip('/')}/{column}={v}" for v in wanted]
+    return spark.read.schema(schema).option("basePath", path).parquet(*paths)
