@@ -1,11 +1,11 @@
-"""Exact k-nearest-neighbour regression against a bounded reference set.
+"""Exact k-nearest-neighbour regression against a bounded neighbour pool.
 
-The reference rows (the training residuals of a family-level panel) are
+The pool rows (the training residuals of a family-level panel) are
 bounded by the number of families times the days in the modelling range,
 not by the data volume. After a size check they are broadcast once to the
 executors; the query rows stay partitioned and each task searches its rows
 in vectorised blocks. Distances are plain Euclidean on unscaled features;
-ties go to the reference row that comes first in the given order.
+ties go to the pool row that comes first in the given order.
 """
 
 from __future__ import annotations
@@ -21,14 +21,14 @@ from pyspark.sql import types as T
 
 from panelcast.workers import ship_by_value
 
-# Largest reference set that is broadcast (rows); about 40 MB of doubles
+# Largest neighbour pool that is broadcast (rows); about 40 MB of doubles
 # for three features.
-MAX_REFERENCE_ROWS = 1_000_000
+MAX_POOL_ROWS = 1_000_000
 QUERY_BLOCK = 256
 
 
-class ReferenceTooLarge(ValueError):
-    """The reference set exceeds the broadcast bound."""
+class PoolTooLarge(ValueError):
+    """The neighbour pool exceeds the broadcast bound."""
 
 
 def _searcher(ref_bc, features: list[str], k: int, out: str):
@@ -54,17 +54,17 @@ def _searcher(ref_bc, features: list[str], k: int, out: str):
     return search
 
 
-def knn_mean(queries: DataFrame, reference: DataFrame, features: list[str], target: str,
+def knn_mean(queries: DataFrame, pool: DataFrame, features: list[str], target: str,
              order: list[str], k: int = 5, out: str = "knn") -> DataFrame:
-    """Add ``out`` = mean ``target`` of the ``k`` reference rows nearest to each query row.
+    """Add ``out`` = mean ``target`` of the ``k`` pool rows nearest to each query row.
 
-    ``order`` sorts the reference rows for the tie rule. Query rows keep
+    ``order`` sorts the pool rows for the tie rule. Query rows keep
     their other columns; feature columns must be non-null on both sides.
     """
-    n_ref = reference.count()
-    if n_ref > MAX_REFERENCE_ROWS:
-        raise ReferenceTooLarge(f"{n_ref} reference rows exceed the broadcast bound {MAX_REFERENCE_ROWS}")
-    ref = reference.select(*order, *[F.col(f).cast("double").alias(f) for f in features],
+    n_pool = pool.count()
+    if n_pool > MAX_POOL_ROWS:
+        raise PoolTooLarge(f"{n_pool} pool rows exceed the broadcast bound {MAX_POOL_ROWS}")
+    ref = pool.select(*order, *[F.col(f).cast("double").alias(f) for f in features],
                            F.col(target).cast("double").alias("_y")).orderBy(*order).toPandas()
     ref_x = ref[features].to_numpy(dtype=float)
     ref_y = ref["_y"].to_numpy(dtype=float)

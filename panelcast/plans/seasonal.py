@@ -210,7 +210,7 @@ def forecast_curve_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 def seasonal_coefficient_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-term estimates of the 2017 seasonal fit of average sales.
 
-    Terms that add no rank (judged left to right) get estimate 0 and
+    Terms that add no rank (tested left to right) get estimate 0 and
     ``kept = false``, so the table is unique even for collinear designs.
     """
     rows = _average_in_range(spark, tables_dir)
