@@ -3,9 +3,15 @@
 from __future__ import annotations
 
 import math
+import sys
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from panelcast.workers import ship_by_value
 
 
 def periodogram(df: DataFrame, keys: list[str], time: str, value: str) -> DataFrame:
@@ -77,3 +83,50 @@ def partial_autocorrelation(df: DataFrame, keys: list[str], time: str, value: st
     bound = 1.96 / F.sqrt(F.col("n").cast("double"))
     return out.select(*keys, F.col("lag").cast("int").alias("lag"), "pacf",
                       (F.abs("pacf") > bound).alias("significant"))
+
+
+def strongest_cycles(df: DataFrame, keys: list[str], time: str, value: str, top: int) -> DataFrame:
+    """The ``top`` Fourier frequencies of largest power per series, by FFT.
+
+    Same power definition as ``periodogram`` (demeaned series, ``k = 1..n // 2``,
+    not doubled at ``k = n / 2``). Each group is one series, bounded by the
+    calendar, so its FFT is a small vectorised task; the row-by-frequency
+    expansion of ``periodogram`` would grow with the square of the length.
+    Ties in power go to the lower frequency. Series with fewer than two rows
+    give no rows.
+    """
+    key_fields = [df.schema[k] for k in keys]
+    schema = T.StructType([*key_fields,
+                           T.StructField("rank", T.IntegerType()),
+                           T.StructField("k", T.IntegerType()),
+                           T.StructField("frequency", T.DoubleType()),
+                           T.StructField("power", T.DoubleType())])
+    return df.select(*keys, time, F.col(value).cast("double").alias("_v")) \
+        .groupBy(*keys).applyInPandas(_top_cycles(keys, time, top), schema)
+
+
+def _top_cycles(keys: list[str], time: str, top: int):
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values(time)
+        z = pdf["_v"].to_numpy(dtype=float)
+        n = len(z)
+        cols = [*keys, "rank", "k", "frequency", "power"]
+        if n < 2 or np.isnan(z).any():
+            return pd.DataFrame(columns=cols)
+        z = z - z.mean()
+        spectrum = np.fft.rfft(z)[1:n // 2 + 1]
+        power = 2.0 * np.abs(spectrum) ** 2 / n ** 2
+        if n % 2 == 0:
+            power[-1] /= 2.0
+        ks = np.arange(1, n // 2 + 1)
+        order = np.lexsort((ks, -power))[:top]
+        out = pd.DataFrame({"rank": np.arange(1, len(order) + 1, dtype=np.int32), "k": ks[order].astype(np.int32),
+                            "frequency": ks[order] / n, "power": power[order]})
+        for key in keys:
+            out.insert(0, key, pdf[key].iloc[0])
+        return out[cols]
+
+    return run
+
+
+ship_by_value(sys.modules[__name__])

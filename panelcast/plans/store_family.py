@@ -200,3 +200,20 @@ def forecast_submission(spark: SparkSession, tables_dir: str) -> DataFrame:
     table = C.publish(spark, sub, "submission_table")
     write_single_csv(table.orderBy("id"), job_folder(spark, "submission"))
     return table
+
+
+# Cycles reported per series.
+TOP_CYCLES = 3
+
+
+def store_family_cycles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The three strongest remaining cycles of every store-family series after its 2017 seasonal fit.
+
+    Power per Fourier frequency of the residual of ``store_family_seasonal_fit``
+    (a periodogram, as for families), ranked within each series; a cycle the
+    weekly and monthly terms did not absorb shows up as a high-power frequency.
+    """
+    from panelcast.operators.diagnostics import strongest_cycles
+
+    residual = store_family_seasonal_fit(spark, tables_dir)
+    return strongest_cycles(residual, KEY, "date", "residual", TOP_CYCLES)

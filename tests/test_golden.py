@@ -101,3 +101,12 @@ def test_constant_series_has_null_statistics(spark):
     assert partial_autocorrelation(df, ["key"], "date", "y", 2).first()["pacf"] is None
     numbered = df.withColumn("t", position(["key"], "date", 1))
     assert line_fit(numbered.withColumn("t", F.lit(1)), ["key"], "t", "y").first()["slope"] is None
+
+
+def test_strongest_cycles_match_the_periodogram(spark, series):
+    from panelcast.operators.diagnostics import strongest_cycles
+
+    full = {r["k"]: r["power"] for r in periodogram(series, ["key"], "date", "y").where("key = 'a'").collect()}
+    top = strongest_cycles(series, ["key"], "date", "y", 2).where("key = 'a'").orderBy("rank").collect()
+    expected = sorted(full.items(), key=lambda kv: (-kv[1], kv[0]))[:2]
+    assert [(r["k"], r["power"]) for r in top] == [(k, pytest.approx(p, abs=1e-9)) for k, p in expected]
