@@ -11,11 +11,6 @@ def clip_lower(c: Column, lower: float = 0.0) -> Column:
     return F.when(c < lower, F.lit(lower)).otherwise(c)
 
 
-def nan_to_null(c: Column) -> Column:
-    """Treat NaN as missing, the way the aggregates here treat null."""
-    return F.when(F.isnan(c), F.lit(None)).otherwise(c)
-
-
 def guarded(value: Column, count: Column, min_count: int) -> Column:
     """``value`` only when ``count`` (non-null values in the frame) reaches ``min_count``."""
     return F.when(count >= min_count, value)

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from panelcast.functions.numeric import clip_lower
 from panelcast.operators.linalg import gram, solve_normal_equations, unpack
-from panelcast.operators.windows import lag_of, lead_of
+from panelcast.operators.windows import add_lags, add_step_targets
 
 
 def lag_names(lags: int) -> list[str]:
@@ -41,11 +41,11 @@ def multistep_frame(panel: DataFrame, keys: list[str], time: str, value: str,
     Offsets count rows of each series. A series with ``n`` rows yields
     ``max(0, n - lags - steps + 1)`` rows.
     """
-    cols = [lag_of(value, k, keys, time).alias(n) for k, n in zip(range(1, lags + 1), lag_names(lags))]
-    cols += [(F.col(value) if h == 1 else lead_of(value, h - 1, keys, time)).alias(n)
-             for h, n in zip(range(1, steps + 1), step_names(steps))]
-    framed = panel.select(*keys, time, *cols)
-    return framed.dropna(subset=[*lag_names(lags), *step_names(steps)])
+    base = panel.select(*keys, time, value)
+    framed = add_step_targets(add_lags(base, value, list(range(1, lags + 1)), keys, time,
+                                       name="sales_lag_{k}"),
+                              value, steps, keys, time)
+    return framed.drop(value).dropna(subset=[*lag_names(lags), *step_names(steps)])
 
 
 def pooled_cross_products(df: DataFrame, cols: list[str]) -> np.ndarray:
