@@ -53,7 +53,7 @@ def with_event_indicators(df: DataFrame, events: DataFrame, names: list[str],
 
 
 def project(df: DataFrame, keys: list[str], features: list[str], target: str,
-            out: str = "fitted", bounded_keys: bool = True) -> DataFrame:
+            out: str = "fitted", bounded_keys: bool = False) -> DataFrame:
     """Add ``out`` = least-squares projection of ``target`` on ``features``, per key.
 
     Without keys the single fit is solved from its summed cross products on

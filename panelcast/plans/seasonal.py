@@ -118,7 +118,7 @@ def periodogram_before_after(spark: SparkSession, tables_dir: str) -> DataFrame:
 def deseasonalized_family_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each family's 2017 sales minus its trend, weekly, monthly and new-year fit."""
     rows = _family_in_range(spark, tables_dir, new_year=True)
-    fitted = project(rows, ["family"], DESIGN_WITH_NEW_YEAR, "sales")
+    fitted = project(rows, ["family"], DESIGN_WITH_NEW_YEAR, "sales", bounded_keys=True)
     return fitted.select("family", "date", "sales",
                          (F.col("sales") - F.col("fitted")).alias("deseasonalized"))
 
@@ -128,7 +128,8 @@ def holiday_effect_by_family(spark: SparkSession, tables_dir: str) -> DataFrame:
     ev = range_events(spark, tables_dir)
     names = event_names(ev)
     rows = with_event_indicators(_family_in_range(spark, tables_dir, new_year=False), ev, names)
-    fitted = project(rows, ["family"], [*SEASONAL_TERMS, *indicator_columns(names)], "sales")
+    fitted = project(rows, ["family"], [*SEASONAL_TERMS, *indicator_columns(names)], "sales",
+                     bounded_keys=True)
     return fitted.select("family", "date", "sales", "fitted")
 
 

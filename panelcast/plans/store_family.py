@@ -65,7 +65,7 @@ def store_family_trend_forecast(spark: SparkSession, tables_dir: str) -> DataFra
 def store_family_seasonal_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Seasonal trend fit and residual for every store and family series over 2017."""
     rows = with_seasonal_design(_ranged(spark, tables_dir))
-    fitted = project(rows, KEY, SEASONAL_TERMS, "sales", bounded_keys=False)
+    fitted = project(rows, KEY, SEASONAL_TERMS, "sales")
     return fitted.select(*KEY, "date", "sales", "fitted", (F.col("sales") - F.col("fitted")).alias("residual"))
 
 

@@ -9,13 +9,15 @@ def write_table(df: DataFrame, path: str, partition_by: str | None = None,
                 fmt: str = "parquet") -> None:
     """Write ``df`` to ``path``, replacing what an earlier run left there.
 
-    With ``partition_by`` the rows are first hash-partitioned on that column so
-    each output partition folder is written by one task (few, large files),
-    instead of every task writing a small file into every folder.
+    With ``partition_by`` the rows are first rebalanced on that column: rows
+    of one value go to the same tasks, so a folder gets few large files
+    instead of one small file from every task, and adaptive execution splits
+    a value that holds too many rows over several tasks (a single task per
+    value would become a straggler for a large day) and merges small ones.
     """
     writer = df
     if partition_by:
-        writer = df.repartition(partition_by)
+        writer = df.hint("rebalance", partition_by)
     w = writer.write.mode("overwrite").format(fmt)
     if partition_by:
         w = w.partitionBy(partition_by)
@@ -30,7 +32,7 @@ def replace_partitions(df: DataFrame, path: str, partition_by: str,
     merge rewrites the sales days it changed and nothing else. ``df`` must not
     read from ``path`` in the same plan; checkpoint it first.
     """
-    (df.repartition(partition_by).write.mode("overwrite")
+    (df.hint("rebalance", partition_by).write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .format(fmt).partitionBy(partition_by).save(path))
 
