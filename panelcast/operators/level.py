@@ -41,3 +41,24 @@ def log_level_forecast(history: DataFrame, future: DataFrame, keys: list[str], g
     value = F.nanvl(F.expm1(level), F.lit(0.0))
     return scored.withColumn(out, F.coalesce(clip_lower(value), F.lit(0.0))) \
         .drop("base", "group_base", "effect", "promoted")
+
+
+def promotion_lift(history: DataFrame, keys: list[str], group: str, end: str, window_days: int,
+                   promo: str = "onpromotion") -> DataFrame:
+    """Per ``group``: mean log sales above each series' own level on promoted and other days.
+
+    ``lift`` is the promoted effect minus the unpromoted one: roughly the log
+    of the sales ratio a promotion brings, net of which stores promote.
+    """
+    end_date = F.to_date(F.lit(end))
+    recent = history.where((F.col("date") > F.date_sub(end_date, window_days)) & (F.col("date") <= end_date)) \
+        .select(*keys, F.log1p(F.greatest(F.col("sales"), F.lit(0.0))).alias("lg"),
+                (F.coalesce(F.col(promo), F.lit(0)) > 0).alias("promoted"))
+    base = recent.groupBy(*keys).agg(F.avg("lg").alias("base"))
+    resid = recent.join(base, keys).withColumn("res", F.col("lg") - F.col("base"))
+    summary = resid.groupBy(group).agg(
+        F.count(F.when(F.col("promoted"), 1)).alias("n_promoted"),
+        F.count(F.when(~F.col("promoted"), 1)).alias("n_other"),
+        F.avg(F.when(F.col("promoted"), F.col("res"))).alias("promoted_effect"),
+        F.avg(F.when(~F.col("promoted"), F.col("res"))).alias("other_effect"))
+    return summary.withColumn("lift", F.col("promoted_effect") - F.col("other_effect"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from panelcast.functions.calendar import SEASONAL_TERMS
 from panelcast.functions.numeric import clip_lower, rmsle
 from panelcast.operators.design import project, with_seasonal_design
-from panelcast.operators.level import log_level_forecast
+from panelcast.operators.level import log_level_forecast, promotion_lift
 from panelcast.operators.multistep import lag_names, multistep_frame, step_names
 from panelcast.operators.regression import dependence_label, pair_correlation
 from panelcast.operators.trees import fit_boosted
@@ -217,3 +217,15 @@ def store_family_cycles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     residual = store_family_seasonal_fit(spark, tables_dir)
     return strongest_cycles(residual, KEY, "date", "residual", TOP_CYCLES)
+
+
+def promotion_lift_by_family(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log sales lift on promoted days per family over the feed's last eight weeks.
+
+    The same effects the submission forecast adds to each series' level: mean
+    log sales above the series' own level on promoted days, on other days,
+    and their difference.
+    """
+    history = C.daily_panel(spark, tables_dir)
+    lift = promotion_lift(history, KEY, "family", C.RANGE_END, LEVEL_WINDOW_DAYS)
+    return lift.select("family", "n_promoted", "n_other", "promoted_effect", "other_effect", "lift")
