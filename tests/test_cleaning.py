@@ -104,3 +104,20 @@ def test_retail_load_fails_on_a_repeated_month(spark):
     repeated = good + [(dt.date(2001, 2, 1), 9.0, 9.0, 9.0)]
     with pytest.raises(Exception, match="month repeats"):
         checked_retail_monthly(spark.createDataFrame(repeated, RETAIL_MONTHLY_SCHEMA)).collect()
+
+
+def test_merging_a_batch_into_the_written_table_twice_changes_nothing(spark, tmp_path):
+    from panelcast.plans.ingest import merge_batch
+    from panelcast.sources.sinks import write_table
+
+    feed = spark.createDataFrame(FEED, STORE_SALES_SCHEMA)
+    cut = "ingested_at < timestamp_ntz'2017-03-05 00:00:00'"
+    path = str(tmp_path / "current")
+    write_table(current_sales(feed.where(cut)), path, partition_by="date")
+    batch = feed.where(f"NOT ({cut})")
+    merge_batch(spark, path, batch)
+    once = sorted(spark.read.parquet(path).select("store_nbr", "family", "date", "sales", "id").collect())
+    merge_batch(spark, path, batch)
+    twice = sorted(spark.read.parquet(path).select("store_nbr", "family", "date", "sales", "id").collect())
+    expected = sorted(current_sales(feed).select("store_nbr", "family", "date", "sales", "id").collect())
+    assert once == expected and twice == expected
