@@ -84,6 +84,31 @@ def daily_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fill_calendar(cur, ["store_nbr", "family"], "date", {"sales": 0.0, "onpromotion": 0})
 
 
+def daily_panel_in_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The calendar-complete store-family panel restricted to the modelling range.
+
+    Equal to ``in_range(daily_panel(...))`` without building the panel over
+    the whole history: each series' first and last current dates come from a
+    small partial aggregate over the valid rows, the latest-record selection
+    runs only on rows dated in the range (the date bound reaches the scan),
+    and the range part of each series' calendar is joined to those rows.
+    """
+    from panelcast.operators.cleaning import valid_rows
+
+    keys = ["store_nbr", "family"]
+    lo_date, hi_date = F.to_date(F.lit(RANGE_START)), F.to_date(F.lit(RANGE_END))
+    spans = valid_rows(feed(spark, tables_dir)).groupBy(*keys).agg(
+        F.min("date").alias("f0"), F.max("date").alias("l0"))
+    lo, hi = F.greatest(F.col("f0"), lo_date), F.least(F.col("l0"), hi_date)
+    days = spans.where(lo <= hi).select(*keys, F.explode(F.sequence(lo, hi)).alias("date"))
+    cur = in_range(current(spark, tables_dir)).select(*keys, "date", "sales", "onpromotion")
+    joined = days.join(cur, [*keys, "date"], "left")
+    observed = F.col("sales").isNotNull()
+    return joined.select(*keys, "date", F.coalesce(F.col("sales"), F.lit(0.0)).alias("sales"),
+                         F.when(observed, F.col("onpromotion")).otherwise(F.lit(0).cast("long")).alias("onpromotion"),
+                         observed.alias("observed"))
+
+
 def family_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(family, code)``: 0-based code in code-point order of every current family."""
     return label_codes(current(spark, tables_dir), "family")

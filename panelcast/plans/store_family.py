@@ -35,7 +35,7 @@ def store_family_daily_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _ranged(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows = C.in_range(C.daily_panel(spark, tables_dir)).select(*KEY, "date", "sales", "onpromotion")
+    rows = C.daily_panel_in_range(spark, tables_dir).select(*KEY, "date", "sales", "onpromotion")
     return rows.withColumn("t", position(KEY, "date", 1))
 
 
@@ -108,7 +108,7 @@ def serial_dependence_by_series(spark: SparkSession, tables_dir: str) -> DataFra
 
 def store_family_multistep_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Four lags and sixteen step targets per store and family series, pooled."""
-    rows = C.in_range(C.daily_panel(spark, tables_dir)).select(*KEY, "date", "sales")
+    rows = C.daily_panel_in_range(spark, tables_dir).select(*KEY, "date", "sales")
     framed = multistep_frame(rows, KEY, "date", "sales", C.MULTISTEP_LAGS, C.MULTISTEP_STEPS)
     codes = C.family_codes(spark, tables_dir).withColumnRenamed("code", "family_code")
     return framed.join(F.broadcast(codes), "family").select(
@@ -193,7 +193,7 @@ def forecast_submission(spark: SparkSession, tables_dir: str) -> DataFrame:
     both the extrapolated linear trend and a zero forecast in RMSLE. Every
     plan id gets a finite, non-negative value, also pairs without history.
     """
-    history = C.daily_panel(spark, tables_dir)
+    history = C.daily_panel_in_range(spark, tables_dir)
     planned = C.plan(spark, tables_dir).select("id", *KEY, "date", "onpromotion")
     fc = log_level_forecast(history, planned, KEY, "family", C.RANGE_END, LEVEL_WINDOW_DAYS)
     sub = fc.select("id", F.col("forecast").alias("sales"))
@@ -226,6 +226,6 @@ def promotion_lift_by_family(spark: SparkSession, tables_dir: str) -> DataFrame:
     log sales above the series' own level on promoted days, on other days,
     and their difference.
     """
-    history = C.daily_panel(spark, tables_dir)
+    history = C.daily_panel_in_range(spark, tables_dir)
     lift = promotion_lift(history, KEY, "family", C.RANGE_END, LEVEL_WINDOW_DAYS)
     return lift.select("family", "n_promoted", "n_other", "promoted_effect", "other_effect", "lift")

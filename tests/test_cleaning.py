@@ -121,3 +121,16 @@ def test_merging_a_batch_into_the_written_table_twice_changes_nothing(spark, tmp
     twice = sorted(spark.read.parquet(path).select("store_nbr", "family", "date", "sales", "id").collect())
     expected = sorted(current_sales(feed).select("store_nbr", "family", "date", "sales", "id").collect())
     assert once == expected and twice == expected
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_range_panel_equals_full_panel_cut_to_the_range(spark, data_root, folder):
+    import os
+
+    from panelcast.plans import common as C
+
+    tables = os.path.join(data_root, folder)
+    cols = ["store_nbr", "family", "date", "sales", "onpromotion", "observed"]
+    full = C.in_range(C.daily_panel(spark, tables)).select(*cols)
+    ranged = C.daily_panel_in_range(spark, tables).select(*cols)
+    assert full.exceptAll(ranged).count() == 0 and ranged.exceptAll(full).count() == 0
