@@ -89,10 +89,14 @@ def daily_panel_in_range(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Equal to ``in_range(daily_panel(...))`` without building the panel over
     the whole history: each series' first and last current dates come from a
-    small partial aggregate over the valid rows, the latest-record selection
-    runs only on rows dated in the range (the date bound reaches the scan),
-    and the range part of each series' calendar is joined to those rows.
+    small partial aggregate over the valid rows, and the latest-record
+    selection runs only on rows dated in the range (the date bound reaches
+    the scan). One marker row per series at the start of its span inside the
+    range joins those rows in a single window pass, which fills every gap up
+    to the next row, or to the span's end inside the range after the last.
     """
+    from pyspark.sql import Window
+
     from panelcast.operators.cleaning import valid_rows
 
     keys = ["store_nbr", "family"]
@@ -100,11 +104,23 @@ def daily_panel_in_range(spark: SparkSession, tables_dir: str) -> DataFrame:
     spans = valid_rows(feed(spark, tables_dir)).groupBy(*keys).agg(
         F.min("date").alias("f0"), F.max("date").alias("l0"))
     lo, hi = F.greatest(F.col("f0"), lo_date), F.least(F.col("l0"), hi_date)
-    days = spans.where(lo <= hi).select(*keys, F.explode(F.sequence(lo, hi)).alias("date"))
-    cur = in_range(current(spark, tables_dir)).select(*keys, "date", "sales", "onpromotion")
-    joined = days.join(cur, [*keys, "date"], "left")
-    observed = F.col("sales").isNotNull()
-    return joined.select(*keys, "date", F.coalesce(F.col("sales"), F.lit(0.0)).alias("sales"),
+    markers = spans.where(lo <= hi).select(
+        *keys, lo.alias("date"), F.lit(None).cast("double").alias("sales"),
+        F.lit(None).cast("long").alias("onpromotion"), F.lit(False).alias("obs"), hi.alias("hi"))
+    cur = in_range(current(spark, tables_dir)).select(
+        *keys, "date", "sales", "onpromotion", F.lit(True).alias("obs"), F.lit(None).cast("date").alias("hi"))
+    rows = cur.unionByName(markers)
+    ordered = Window.partitionBy(*keys).orderBy("date", F.col("obs").desc())
+    whole = Window.partitionBy(*keys)
+    # a marker on a day that already has a row adds nothing
+    rows = rows.withColumn("_prev", F.lag("date").over(ordered)).withColumn("hi", F.max("hi").over(whole)) \
+        .where(F.col("obs") | F.col("_prev").isNull() | (F.col("_prev") != F.col("date")))
+    rows = rows.withColumn("_next", F.lead("date").over(ordered))
+    last = F.coalesce(F.date_sub(F.col("_next"), 1), F.col("hi"))
+    filled = rows.withColumn("_day", F.explode(F.sequence(F.col("date"), F.greatest(last, F.col("date")))))
+    observed = F.col("obs") & (F.col("_day") == F.col("date"))
+    return filled.select(*keys, F.col("_day").alias("date"),
+                         F.when(observed, F.col("sales")).otherwise(F.lit(0.0)).alias("sales"),
                          F.when(observed, F.col("onpromotion")).otherwise(F.lit(0).cast("long")).alias("onpromotion"),
                          observed.alias("observed"))
 
