@@ -41,3 +41,8 @@ def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     A larger table is returned as it is and joined by a shuffle.
     """
     return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+
+
+def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``docs``, all columns, whose doc_id is not in ``ids``; null ids stay."""
+    return docs.join(broadcast_if_small(ids.select("doc_id"), 1_000_000), "doc_id", "left_anti").select(docs.columns)

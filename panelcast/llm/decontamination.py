@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.llm.common import broadcast_if_small, read_table, staged
+from panelcast.llm.common import broadcast_if_small, read_table, staged, without
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: Between words: ASCII characters other than digits and lower-case letters.
@@ -133,8 +133,7 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, phrase: int = 10, s
 
 def clean_documents(docs: DataFrame, benchmark: DataFrame, phrase: int = 10) -> DataFrame:
     """The rows of ``docs``, all columns, that hold no phrase of the benchmark."""
-    hit = benchmark_overlap(docs, benchmark, phrase).where("n_hit > 0").select("doc_id")
-    return docs.join(hit, "doc_id", "left_anti")
+    return without(docs, staged(benchmark_overlap(docs, benchmark, phrase).where("n_hit > 0").select("doc_id"), "hits"))
 
 
 def benchmark_decontamination(spark: SparkSession, tables: str) -> DataFrame:

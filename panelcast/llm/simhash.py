@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.llm.common import read_table, staged
+from panelcast.llm.common import read_table, staged, without
 from panelcast.llm.components import components
 
 BITS = 64
@@ -105,8 +105,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3)
 
 def one_per_group(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
     """The rows of ``docs``, all columns, but for those with a near duplicate of smaller doc_id."""
-    later = near_duplicates(docs, shingle_words, max_bits).where("doc_id > component_id").select("doc_id")
-    return docs.join(later, "doc_id", "left_anti")
+    groups = staged(near_duplicates(docs, shingle_words, max_bits), "groups")
+    return without(docs, groups.where("doc_id > component_id"))
 
 
 def simhash_near_dedup(spark: SparkSession, tables: str) -> DataFrame:
