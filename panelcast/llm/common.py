@@ -35,6 +35,16 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), SPACE_RUN), "")
 
 
+def merged_runs(starts: str, width: int) -> Column:
+    """Runs of ``width`` from each of the sorted ``starts``, merged where they touch or overlap.
+
+    An array of structs with ``first`` and ``past``, the place after the last.
+    """
+    opens = F.filter(starts, lambda x, i: (i == 0) | (F.get(starts, i - 1) + width < x))
+    closes = F.filter(starts, lambda x, i: (i == F.size(starts) - 1) | (F.get(starts, i + 1) > x + width))
+    return F.zip_with(opens, closes, lambda a, b: F.struct(a.alias("first"), (b + width).alias("past")))
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     """Hint a broadcast of ``df`` when a count shows at most ``max_rows`` rows.
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.llm.common import read_table, staged
+from panelcast.llm.common import merged_runs, read_table, staged
 
 #: A line break before a line with something visible on it; blank lines stay with the line above.
 LINE_BREAK = r"\n(?=[^\n]*\S)"
@@ -32,10 +32,7 @@ def repeated_lines(lines: DataFrame, window: int = 3) -> DataFrame:
              .where("n > 1").drop("n"))
     starts = (blocks.join(first, ["name", "name2"]).where(F.struct("doc_id", "line") > F.col("first"))
               .groupBy("doc_id").agg(F.array_sort(F.collect_set("line")).alias("starts")))
-    opens = F.filter("starts", lambda x, i: (i == 0) | (F.get("starts", i - 1) + window < x))
-    closes = F.filter("starts", lambda x, i: (i == F.size("starts") - 1) | (F.get("starts", i + 1) > x + window))
-    return starts.select("doc_id", F.zip_with(opens, closes, lambda a, b: F.struct(
-        a.alias("first"), (b + window).alias("past"))).alias("spans"))
+    return starts.select("doc_id", merged_runs("starts", window).alias("spans"))
 
 
 def remove_repeated_lines(docs: DataFrame, window: int = 3) -> DataFrame:

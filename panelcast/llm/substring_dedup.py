@@ -15,7 +15,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.llm.common import read_table, staged
+from panelcast.llm.common import broadcast_if_small, merged_runs, read_table, staged, without
 
 SEEDS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
 FINISH = np.uint64(0xD6E8FEB86659FD93)
@@ -116,6 +116,13 @@ def _anchor_rows(length: int, reach: int):
     return rows
 
 
+def _holding(hashes: np.ndarray, names: np.ndarray, count: int) -> np.ndarray:
+    """Whether any of ``count`` consecutive windows is among ``names``, for each first window."""
+    found = np.isin(hashes, np.asarray(names, np.int64).view(np.uint64))
+    sums = np.concatenate([[0], np.cumsum(found)])
+    return sums[count:] > sums[:-count]
+
+
 def _longer_windows(lengths: list[int], longer: int):
     """Rows of every window of ``longer`` words that holds a repeated one of ``lengths[-1]``."""
     length = lengths[-1]
@@ -123,27 +130,33 @@ def _longer_windows(lengths: list[int], longer: int):
     def rows(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         def each():
             for frame in frames:
-                for doc_id, text, names in zip(frame.doc_id, frame.text, frame.names):
+                for doc_id, text, names, later in zip(frame.doc_id, frame.text, frame.names, frame.later):
                     words = _split(text)
                     if len(words) < longer:
                         continue
                     short, second = (level_hashes(words, lengths, seed) for seed in SEEDS)
-                    repeated = np.isin(short, np.asarray(names, np.int64).view(np.uint64))
-                    held = np.concatenate([[0], np.cumsum(repeated)])
-                    starts = np.arange(len(words) - longer + 1)
-                    starts = starts[held[starts + longer - length + 1] > held[starts]]
-                    yield {"doc_id": np.full(len(starts), doc_id), "start": starts.astype(np.int32)} | {
+                    repeated, again = (_holding(short, x, longer - length + 1) for x in (names, later))
+                    starts = np.flatnonzero(repeated)
+                    yield {"doc_id": np.full(len(starts), doc_id), "start": starts.astype(np.int32),
+                           "later": again[starts]} | {
                         name: _pair(x[starts], x[starts + longer - length], seed).view(np.int64)
                         for name, x, seed in (("name", short, SEEDS[0]), ("name2", second, SEEDS[1]))}
         return _frames(each())
     return rows
 
 
+def _shared(names: DataFrame, keys: list[str]) -> DataFrame:
+    """Windows that at least two documents hold, with the smallest doc_id."""
+    return (names.groupBy(*keys).agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
+            .where("first_id < last_id").drop("last_id"))
+
+
 def repeated_windows(docs: DataFrame, min_words: int = 50) -> DataFrame:
-    """Starts of the windows of ``min_words`` words that a smaller doc_id also holds.
+    """Words covered by windows of ``min_words`` words that a smaller doc_id also holds.
 
-    ``docs`` has an integer ``doc_id`` and ``text``; the result has ``doc_id`` and ``starts``
-    (word positions, from 0), for documents that have any. Windows are named by 128-bit hashes.
+    ``docs`` has an integer ``doc_id`` and ``text``; the result has ``doc_id`` and ``spans``,
+    merged runs of word positions (first, from 0, and past), for documents that have any.
+    Windows are named by 128-bit hashes.
     """
     lengths = levels(min_words)
     texts = docs.select("doc_id", "text").where("doc_id IS NOT NULL AND text IS NOT NULL")
@@ -152,17 +165,25 @@ def repeated_windows(docs: DataFrame, min_words: int = 50) -> DataFrame:
     names = staged(texts.mapInPandas(_anchor_rows(first, reach), "doc_id long, name long"), "anchors")
     keys = ["name"]
     for level, longer in enumerate(lengths[1:] or [first], 1):
-        shared = (names.groupBy(*keys).agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
-                  .where("first_id < last_id").select(*keys))
-        wanted = (names.join(shared, keys).groupBy("doc_id")
-                  .agg(F.collect_set("name").alias("names")))
-        names = staged(texts.join(wanted, "doc_id").mapInPandas(
-            _longer_windows(lengths[:level], longer), "doc_id long, start int, name long, name2 long"), "windows")
+        wanted = staged(names.join(_shared(names, keys), keys).groupBy("doc_id").agg(
+            F.collect_set("name").alias("names"),
+            F.collect_set(F.when(F.col("doc_id") > F.col("first_id"), F.col("name"))).alias("later")), "repeated")
+        held = texts.join(broadcast_if_small(wanted.select("doc_id"), 1_000_000), "doc_id", "left_semi")
+        names = staged(held.join(wanted, "doc_id").mapInPandas(
+            _longer_windows(lengths[:level], longer), "doc_id long, start int, later boolean, name long, name2 long"),
+            "windows")
         keys = ["name", "name2"]
-    earliest = (names.groupBy(*keys).agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
-                .where("first_id < last_id").drop("last_id"))
-    return (names.join(earliest, keys).where("doc_id > first_id")
-            .groupBy("doc_id").agg(F.collect_set("start").alias("starts")))
+    return (names.where("later").join(_shared(names, keys), keys).where("doc_id > first_id")
+            .groupBy("doc_id").agg(F.array_sort(F.collect_set("start")).alias("starts"))
+            .select("doc_id", merged_runs("starts", min_words).alias("spans")))
+
+
+def exact_copies(docs: DataFrame) -> DataFrame:
+    """doc_ids of the texts that a smaller doc_id has word for word and space for space."""
+    names = staged(docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(
+        "doc_id", F.xxhash64("text").alias("name"), F.xxhash64(F.lit("again"), "text").alias("name2")), "text-names")
+    return (names.join(_shared(names, ["name", "name2"]), ["name", "name2"])
+            .where("doc_id > first_id").select("doc_id").distinct())
 
 
 def remove_repeats(docs: DataFrame, min_words: int = 50) -> DataFrame:
@@ -170,28 +191,35 @@ def remove_repeats(docs: DataFrame, min_words: int = 50) -> DataFrame:
 
     A window counts as repeated when its words also start, in the same order, in a document
     with a smaller doc_id; windows are judged on the input. Returns doc_id, n_words, n_removed
-    and ``kept_text`` (the words left, joined by one space). Null text has no words; a row
-    without doc_id keeps all its words; rows that repeat a doc_id and text repeat its result.
+    and ``kept_text`` (the words left, joined by one space). Copies of a whole text are found
+    first, as all their windows repeat. Null text has no words; a row without doc_id keeps all
+    its words; rows that repeat a doc_id and text repeat its result.
     """
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             sizes, removed, kept = [], [], []
-            for text, starts in zip(frame.text, frame.starts):
+            for text, spans, copy in zip(frame.text, frame.spans, frame.copy_of_text):
                 words = _split(text)
-                if starts is not None:
-                    steps = np.zeros(len(words) + 1, np.int64)
-                    steps[starts] += 1
-                    steps[np.asarray(starts) + min_words] -= 1
-                    left = [words[i] for i in np.flatnonzero(np.cumsum(steps[:-1]) == 0)]
-                else:
-                    left = words
+                left, at = [], 0
+                if copy and len(words) >= min_words:
+                    at = len(words)
+                elif spans is not None:
+                    for span in spans:
+                        left += words[at:span["first"]]
+                        at = span["past"]
+                left += words[at:]
                 sizes.append(len(words))
                 removed.append(len(words) - len(left))
                 kept.append(b" ".join(left).decode())
             yield pd.DataFrame({"doc_id": frame.doc_id.astype("Int64"), "n_words": sizes,
                                 "n_removed": removed, "kept_text": kept})
 
-    return (docs.select("doc_id", "text").join(repeated_windows(docs, min_words), "doc_id", "left")
+    docs = docs.select("doc_id", "text")
+    copies = staged(exact_copies(docs), "copies")
+    spans = staged(repeated_windows(without(docs, copies), min_words), "spans")
+    covered = (spans.withColumn("copy_of_text", F.lit(False))
+               .unionByName(copies.withColumn("copy_of_text", F.lit(True)), allowMissingColumns=True))
+    return (docs.join(broadcast_if_small(covered, 500_000), "doc_id", "left")
             .mapInPandas(cut, "doc_id long, n_words long, n_removed long, kept_text string"))
 
 
