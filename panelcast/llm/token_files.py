@@ -29,9 +29,13 @@ from panelcast.session import job_folder
 LOOSE_SPACE = r" ([\x00-\x20\x{85}\pZ]|$)"
 #: Words whose ids a worker keeps; the commonest words come early. Later ones are encoded anew.
 KEPT_WORDS = 500_000
-WORDS_AT_ONCE = 1_000_000
+WORDS_AT_ONCE = 250_000
+#: Texts that are split into words together.
+TEXTS_AT_ONCE = 2_500
 #: For every control byte, the byte lengths of its four values.
 LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3).astype(np.uint8) + 1
+#: Bits of a value by its byte length.
+MASKS = np.array([0, 0xFF, 0xFFFF, 0xFFFFFF, 0xFFFFFFFF], np.uint32)
 
 
 class WordEncoder:
@@ -115,7 +119,7 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame
         encoder = _encoder(tokenizer.value)
         kind = np.dtype("<u2" if max(len(encoder.opens), end_id + 1) <= 1 << 16 else "<u4")
         end = np.array([end_id], kind).tobytes()
-        for batch in batches:
+        for batch in (part for whole in batches for part in _slices(whole)):
             ids = [x.astype(kind).tobytes() + end for x in encoder.encode(batch.column("text"))]
             sizes = pa.array([len(x) // kind.itemsize for x in ids], pa.int64())
             yield pa.record_batch([batch.column("doc_id"), sizes, pa.array(ids, pa.binary())],
@@ -125,6 +129,10 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame
             .mapInArrow(encode, "doc_id long, n_tokens long, ids binary"))
 
 
+def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(i, TEXTS_AT_ONCE) for i in range(0, batch.num_rows, TEXTS_AT_ONCE))
+
+
 def _values(ids: bytes, count: int) -> np.ndarray:
     return np.frombuffer(ids, f"<u{len(ids) // count}")
 
@@ -142,21 +150,17 @@ def pack(values: np.ndarray) -> tuple[bytes, bytes]:
 def unpack(control: bytes, data: bytes, count: int) -> np.ndarray:
     """The ``count`` values that ``pack`` coded."""
     sizes = LENGTHS[np.frombuffer(control, np.uint8)].ravel()[:count]
-    ends = np.cumsum(sizes, dtype=np.int64)
-    starts = ends - sizes
-    coded = np.frombuffer(data, np.uint8)
-    values = coded[starts].astype(np.uint32)
-    for byte in range(1, int(sizes.max(initial=1))):
-        longer = np.flatnonzero(sizes > byte)
-        values[longer] |= coded[starts[longer] + byte].astype(np.uint32) << np.uint32(8 * byte)
-    return values
+    starts = np.cumsum(sizes, dtype=np.int64) - sizes
+    four_bytes = np.ndarray(len(data), "<u4", data + bytes(3), strides=(1,))
+    return four_bytes[starts] & MASKS[sizes]
 
 
 def _token_counts(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     total = np.zeros(0, np.int64)
     for frame in frames:
-        for ids, count in zip(frame.ids, frame.n_tokens):
-            counts = np.bincount(_values(ids, count), minlength=len(total))
+        for i in range(0, len(frame), 500):
+            part = frame[i:i + 500]
+            counts = np.bincount(_values(b"".join(part.ids), part.n_tokens.sum()), minlength=len(total))
             counts[:len(total)] += total
             total = counts
     yield pd.DataFrame({"token_id": np.flatnonzero(total), "n": total[total > 0]})
