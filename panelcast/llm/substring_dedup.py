@@ -146,9 +146,12 @@ def _longer_windows(lengths: list[int], longer: int):
 
 
 def _shared(names: DataFrame, keys: list[str]) -> DataFrame:
-    """Windows that at least two documents hold, with the smallest doc_id."""
-    return (names.groupBy(*keys).agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
-            .where("first_id < last_id").drop("last_id"))
+    """Windows that at least two documents hold, with the smallest doc_id.
+
+    Staged, so that a join with it has a shuffle of its own, whose hot windows can be split.
+    """
+    return staged(names.groupBy(*keys).agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
+                  .where("first_id < last_id").drop("last_id"), "shared")
 
 
 def repeated_windows(docs: DataFrame, min_words: int = 50) -> DataFrame:
