@@ -52,7 +52,8 @@ def partial_autocorrelation(df: DataFrame, keys: list[str], time: str, value: st
     """
     part = Window.partitionBy(*keys) if keys else Window.partitionBy()
     ordered = part.orderBy(time)
-    z = F.col(value) - F.avg(value).over(part)
+    varies = F.min(value).over(part) < F.max(value).over(part)
+    z = F.when(varies, F.col(value) - F.avg(value).over(part)).otherwise(0.0)
     rows = df.select(*keys, time, z.alias("z"))
     lagged = rows.select(*keys, "z", *[F.lag("z", k).over(ordered).alias(f"z{k}")
                                        for k in range(1, max_lag + 1)])
