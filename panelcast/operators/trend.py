@@ -15,7 +15,7 @@ def scaled_position(t: Column, n: Column) -> Column:
 
 
 def polynomial_forecast(series: DataFrame, time: str, value: str, order: int,
-                        steps: int) -> DataFrame:
+                        steps: int, min_points: int | None = None) -> DataFrame:
     """Fit ``value`` on ``1, t, ..., t^order`` and extend it ``steps`` days.
 
     ``series`` is one aggregated series (one row per ``time``), numbered
@@ -38,7 +38,7 @@ def polynomial_forecast(series: DataFrame, time: str, value: str, order: int,
     x = scaled_position(F.col("t").cast("double"), F.lit(float(n)))
     design = with_legendre_terms(numbered.withColumn("_x", x), "_x", order)
     beta, _, rank, _ = least_squares_pooled(design, terms, "y")
-    unique = rank == p and n > p
+    unique = rank == p and n >= (min_points or p)
     fitted_value = dot_literal(beta[:, 0], terms) if unique else F.col("y")
     fitted = design.select(time, F.lit("fitted").alias("kind"), fitted_value.alias("value"))
     if last is None:

@@ -94,9 +94,12 @@ def cubic_trend_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def order11_trend_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Order-11 polynomial trend of average daily sales, fitted and extended 90 days."""
+    """Order-11 polynomial trend of average daily sales, fitted and extended 90 days.
+
+    Up to 12 days the curve passes through every point and says nothing about later ones.
+    """
     return polynomial_forecast(C.materialize_small(C.average_series(spark, tables_dir)), "date", "sales", 11,
-                               C.TREND_HORIZON)
+                               C.TREND_HORIZON, min_points=13)
 
 
 def trend_shape_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
