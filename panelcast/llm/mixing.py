@@ -4,7 +4,8 @@ Every document of a source is due the same, mostly fractional, number of copies.
 alone would let a source's total drift; here documents meet in pairs and one passes words to the
 other at random until one of them has all or none of its extra copy. Each block of documents
 leaves one undecided, and these meet again, block by block, until one is left per source. Long
-documents meet first, so that the last one, whose rounding no other can make up for, is short.
+documents meet first, so that the last one tends to be short. What its rounding adds or leaves out
+is made up by a few shorter documents.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panelcast.llm.common import read_table, staged, words
+from panelcast.llm.common import broadcast_if_small, read_table, staged, words
 
 UNDECIDED = "struct<size: bigint, doc_id: bigint, mass: double>"
 DECIDED = "array<struct<doc_id: bigint, size: bigint, extra: int>>"
@@ -80,7 +81,8 @@ def rounded(due: DataFrame, block: int = 256, seed: int = 0) -> DataFrame:
 
     ``due`` has doc_id, source, size (words, at least 1) and ``mass`` (words due, from 0 to
     size). Returns source, doc_id, size and ``extra``, 0 or 1. The last undecided document of a
-    source goes to the nearer side, so the total moves by at most half of that document. Blocks hold about ``block`` documents at most, however large the source.
+    source goes to the nearer side, and ``settled`` evens out the difference. Blocks hold about
+    ``block`` documents, however large the source.
     """
     largest = due.groupBy("source").count().agg(F.max("count")).first()[0] or 1
     rounds = max(1, math.ceil(math.log(largest, block)))
@@ -96,11 +98,34 @@ def rounded(due: DataFrame, block: int = 256, seed: int = 0) -> DataFrame:
             "rounding")
         results.append(met.select("source", F.inline("met.done")))
         level = met.select("source", "met.open", "place")
-    last = level.select("source", "open.doc_id", "open.size",
-                        (F.col("open.mass") * 2 >= F.col("open.size")).cast("int").alias("extra"))
-    for decided in results:
-        last = last.unionByName(decided)
-    return last
+    up = (F.col("open.mass") * 2 >= F.col("open.size")).cast("int")
+    decided = level.select("source", "open.doc_id", "open.size", up.alias("extra"))
+    for result in results:
+        decided = decided.unionByName(result)
+    return settled(decided, level.select("source", (F.col("open.mass") - up * F.col("open.size")).alias("due")), seed)
+
+
+def settled(decided: DataFrame, due: DataFrame, seed: int, choices: int = 64) -> DataFrame:
+    """Give or take back the extra copy of a few documents, so that each source gets its total.
+
+    ``due`` has the words that each ``source`` lacks, negative if it has too many. Documents that
+    could change are looked up by size, ``choices`` for each power of two, and taken from the
+    longest down while they fit. Rows that repeat a doc_id change together.
+    """
+    offered = (decided.where("doc_id IS NOT NULL")
+               .groupBy("source", "extra", F.floor(F.log2("size")).alias("scale"),
+                        F.pmod(F.xxhash64("doc_id", F.lit(seed + 1)), F.lit(choices)).alias("choice"))
+               .agg(F.min(F.struct("size", "doc_id")).alias("doc"))
+               .groupBy("source", "extra").agg(F.sort_array(F.collect_list("doc"), asc=False).alias("docs")))
+    lacking = due.select(F.col("source").alias("short"), F.abs("due").alias("left"), (F.col("due") < 0).cast("int").alias("from"))
+    start = F.struct(F.col("left"), F.array().cast("array<struct<size: bigint, doc_id: bigint>>").alias("docs"))
+    changed = F.aggregate("docs", start, lambda done, doc: F.when(doc["size"] <= done["left"], F.struct(
+        (done["left"] - doc["size"]).alias("left"), F.array_append(done["docs"], doc).alias("docs"))).otherwise(done))
+    changes = staged(offered.join(lacking, F.col("source").eqNullSafe(F.col("short")) & (F.col("extra") == F.col("from")))
+                     .select(F.inline(changed["docs"])).select("doc_id", F.lit(1).alias("change")), "changes")
+    return (decided.join(broadcast_if_small(changes, 1_000_000), "doc_id", "left")
+            .select("source", "doc_id", "size", F.when(F.col("change") == 1, 1 - F.col("extra"))
+                    .otherwise(F.col("extra")).alias("extra")))
 
 
 def mix(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), most_copies: int = 3, seed: int = 0) -> DataFrame:
