@@ -1,18 +1,14 @@
-"""Exact k-nearest-neighbour regression against a bounded neighbour pool.
-
-The pool rows (the training residuals of a family-level panel) are
-bounded by the number of families times the days in the modelling range,
-not by the data volume. After a size check they are broadcast once to the
-executors; the query rows stay partitioned and each task searches its rows
-in vectorised blocks. A pool beyond the bound is searched chunk by chunk
-with the same exact answer. Distances are plain Euclidean on unscaled
-features; ties go to the pool row that comes first in the given order.
+"""Exact k-nearest-neighbour regression against a family-level pool.
+
+The pool (the training residuals of a family-level panel) is dealt out by group, and every query
+row meets each group in a task of its own, which keeps the k nearest rows. The k best of all
+groups are then averaged. Distances are plain Euclidean on unscaled features; ties go to the pool
+row that comes first in the given order.
 """
 
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -22,16 +18,9 @@ from pyspark.sql import types as T
 
 from panelcast.workers import ship_by_value
 
-# Largest neighbour pool that is broadcast (rows); about 40 MB of doubles
-# for three features.
-MAX_POOL_ROWS = 1_000_000
 QUERY_BLOCK = 256
 
 
-class PoolTooLarge(ValueError):
-    """The neighbour pool exceeds the broadcast bound."""
-
-
 def _nearest(q: np.ndarray, pool_x: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """Indices and squared distances of the ``k`` nearest pool rows per query row.
 
@@ -45,94 +34,45 @@ def _nearest(q: np.ndarray, pool_x: np.ndarray, k: int) -> tuple[np.ndarray, np.
     return idx, np.take_along_axis(d2, idx, axis=1)
 
 
-def _searcher(pool_bc, features: list[str], k: int, out: str):
-    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pool_x, pool_y = pool_bc.value
-        for pdf in batches:
-            q = pdf[features].to_numpy(dtype=float)
-            result = np.full(len(pdf), np.nan)
-            if len(pool_y):
-                take = min(k, len(pool_y))
-                for start in range(0, len(q), QUERY_BLOCK):
-                    idx, _ = _nearest(q[start:start + QUERY_BLOCK], pool_x, take)
-                    result[start:start + len(idx)] = pool_y[idx].mean(axis=1)
-            out_pdf = pdf.drop(columns=features)
-            out_pdf[out] = result
-            yield out_pdf
+def _candidates(keys: list[str], features: list[str], order: list[str], k: int):
+    """Per query row, the ``k`` nearest rows of one group, with distance and tie order."""
+    def search(queries: pd.DataFrame, pool: pd.DataFrame) -> pd.DataFrame:
+        pool = pool.sort_values([f"_o{j}" for j in range(len(order))], kind="stable")
+        take = min(k, len(pool))
+        x, q = pool[features].to_numpy(float), queries[features].to_numpy(float)
+        blocks = [_nearest(q[i:i + QUERY_BLOCK], x, take) for i in range(0, len(q), QUERY_BLOCK)]
+        idx, d2 = (np.concatenate([b[i] for b in blocks]).ravel() if blocks else np.empty(0, int) for i in (0, 1))
+        found = queries[keys].loc[queries.index.repeat(take)].reset_index(drop=True)
+        near = pool.iloc[idx].reset_index(drop=True)
+        return found.assign(_d2=d2, _y=near["_y"], **{f"_o{j}": near[f"_o{j}"] for j in range(len(order))})
 
     return search
 
 
-def _candidates(pool_bc, query_keys: list[str], features: list[str], order: list[str], k: int):
-    """Per query row, the ``k`` nearest rows of one pool chunk, with distance and tie order."""
-    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pool_x, pool_y, pool_order = pool_bc.value
-        for pdf in batches:
-            if not len(pool_y) or not len(pdf):
-                continue
-            q = pdf[features].to_numpy(dtype=float)
-            take = min(k, len(pool_y))
-            for start in range(0, len(q), QUERY_BLOCK):
-                block = pdf.iloc[start:start + QUERY_BLOCK]
-                idx, d2 = _nearest(q[start:start + QUERY_BLOCK], pool_x, take)
-                rows = {key: np.repeat(block[key].to_numpy(), take) for key in query_keys}
-                rows["_d2"] = d2.ravel()
-                rows["_y"] = pool_y[idx.ravel()]
-                for j, col in enumerate(order):
-                    rows[f"_o{j}"] = pool_order[col].to_numpy()[idx.ravel()]
-                yield pd.DataFrame(rows)
-
-    return search
-
-
-def _pool_arrays(pool: DataFrame, features: list[str], target: str, order: list[str]):
-    local = pool.select(*order, *[F.col(f).cast("double").alias(f) for f in features],
-                        F.col(target).cast("double").alias("_y")).orderBy(*order).toPandas()
-    return local[features].to_numpy(dtype=float), local["_y"].to_numpy(dtype=float), local[order]
-
-
-def knn_mean(queries: DataFrame, pool: DataFrame, features: list[str], target: str,
-             order: list[str], k: int = 5, out: str = "knn", query_keys: list[str] | None = None,
-             max_pool_rows: int = MAX_POOL_ROWS) -> DataFrame:
+def knn_mean(queries: DataFrame, pool: DataFrame, features: list[str], target: str, group: str,
+             order: list[str], query_keys: list[str], k: int = 5, out: str = "knn") -> DataFrame:
     """Add ``out`` = mean ``target`` of the ``k`` pool rows nearest to each query row.
 
-    ``order`` sorts the pool rows for the tie rule. Query rows keep their
-    other columns; feature columns must be non-null on both sides. A pool
-    within ``max_pool_rows`` is broadcast whole. A larger pool is searched in
-    bounded chunks, each broadcast in turn: every chunk yields at most ``k``
-    candidates per query row (identified by ``query_keys``), and the
-    candidates are merged per query by distance and tie order, so the result
-    is the same exact answer.
+    ``group`` is a column of the pool with few distinct values, such as the product family, and
+    not null. ``order`` sorts pool rows for the tie rule. ``query_keys`` identify a query row.
+    Query rows keep their other columns; features must be non-null on both sides. An empty pool
+    gives null.
     """
-    n_pool = pool.count()
-    spark = queries.sparkSession
-    keep = [c for c in queries.columns if c not in features]
-    staged = queries.select(*keep, *[F.col(f).cast("double").alias(f) for f in features])
-    if n_pool <= max_pool_rows:
-        pool_x, pool_y, _ = _pool_arrays(pool, features, target, order)
-        pool_bc = spark.sparkContext.broadcast((pool_x, pool_y))
-        fields = [staged.schema[c] for c in keep] + [T.StructField(out, T.DoubleType())]
-        return staged.mapInPandas(_searcher(pool_bc, features, k, out), T.StructType(fields))
-    if not query_keys:
-        raise PoolTooLarge(f"{n_pool} pool rows exceed {max_pool_rows}; pass query_keys to search in chunks")
-    chunks = -(-n_pool // max_pool_rows)
-    bucketed = pool.withColumn("_chunk", F.pmod(F.xxhash64(*order), F.lit(chunks)))
-    order_fields = [pool.schema[c] for c in order]
-    cand_schema = T.StructType([staged.schema[c] for c in query_keys]
-                               + [T.StructField("_d2", T.DoubleType()), T.StructField("_y", T.DoubleType())]
-                               + [T.StructField(f"_o{j}", f.dataType) for j, f in enumerate(order_fields)])
-    candidates = None
-    for c in range(chunks):
-        part = _pool_arrays(bucketed.where(F.col("_chunk") == c), features, target, order)
-        part_bc = spark.sparkContext.broadcast(part)
-        found = staged.select(*query_keys, *features).mapInPandas(
-            _candidates(part_bc, query_keys, features, order, k), cand_schema)
-        candidates = found if candidates is None else candidates.unionByName(found)
-    rank = F.row_number().over(Window.partitionBy(*query_keys).orderBy(
-        "_d2", *[f"_o{j}" for j in range(len(order))]))
-    best = candidates.withColumn("_rank", rank).where(F.col("_rank") <= k) \
-        .groupBy(*query_keys).agg(F.avg("_y").alias(out))
-    return staged.join(best, query_keys, "left").drop(*features)
+    groups = [row[0] for row in pool.select(group).distinct().collect()]
+    kind = pool.schema[group].dataType
+    numbers = [F.col(f).cast("double").alias(f) for f in features]
+    asked = queries.select(*query_keys, *numbers, F.explode(
+        F.array(*map(F.lit, groups)).cast(T.ArrayType(kind))).alias("_group"))
+    held = pool.select(F.col(group).alias("_group"), *numbers, F.col(target).cast("double").alias("_y"),
+                       *[F.col(c).alias(f"_o{j}") for j, c in enumerate(order)])
+    schema = T.StructType([queries.schema[c] for c in query_keys]
+                          + [T.StructField("_d2", T.DoubleType()), T.StructField("_y", T.DoubleType())]
+                          + [T.StructField(f"_o{j}", pool.schema[c].dataType) for j, c in enumerate(order)])
+    candidates = (asked.groupBy("_group").cogroup(held.groupBy("_group"))
+                  .applyInPandas(_candidates(query_keys, features, order, k), schema))
+    rank = F.row_number().over(Window.partitionBy(*query_keys).orderBy("_d2", *[f"_o{j}" for j in range(len(order))]))
+    best = candidates.withColumn("_rank", rank).where(F.col("_rank") <= k).groupBy(*query_keys).agg(F.avg("_y").alias(out))
+    return queries.drop(*features).join(best, query_keys, "left")
 
 
 ship_by_value(sys.modules[__name__])

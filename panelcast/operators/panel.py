@@ -87,33 +87,25 @@ def fill_calendar(current: DataFrame, keys: list[str], time: str = "date",
     return out
 
 
-def pivot_wide(df: DataFrame, key: str, time: str, measures: list[str],
-               values: list[str]) -> DataFrame:
-    """Long to wide: one row per ``time``, a column ``<value>|<measure>`` per key value.
+def pivot_wide(df: DataFrame, key: str, time: str, measures: list[str], values: list[str]) -> DataFrame:
+    """Long to wide: one row per ``time``, a column ``<position>|<measure>`` per key value.
 
-    ``values`` lists the key values to spread, so Spark needs no extra pass to
-    discover them; absent cells are null.
+    Positions count from 0 in ``values``, the key values to spread. Columns are named by them, as
+    Spark doesn't tell apart names that differ only in case. Absent cells are null.
     """
-    aggs = [F.first(m, ignorenulls=True).alias(m) for m in measures]
-    wide = df.groupBy(time).pivot(key, values).agg(*aggs)
-    renames = {}
-    for v in values:
-        for m in measures:
-            src = f"{v}_{m}" if len(measures) > 1 else v
-            renames[src] = f"{v}|{m}"
-    return wide.select(time, *[F.col(f"`{src}`").alias(dst) for src, dst in renames.items()])
-
-
-def unpivot_long(wide: DataFrame, key: str, time: str, measures: list[str],
-                 values: list[str]) -> DataFrame:
+    position = F.array_position(F.lit(values), F.col(key)) - 1
+    cells = [F.first(F.when(F.col("_at") == i, F.col(m)), ignorenulls=True).alias(f"{i}|{m}")
+             for i in range(len(values)) for m in measures]
+    return df.withColumn("_at", position).groupBy(time).agg(*cells) if cells else df.select(time).distinct()
+
+
+def unpivot_long(wide: DataFrame, key: str, time: str, measures: list[str], values: list[str]) -> DataFrame:
     """Wide to long: one row per ``time`` and key value with any non-null measure."""
-    structs = [F.struct(F.lit(v).alias(key),
-                        *[F.col(f"`{v}|{m}`").alias(m) for m in measures]) for v in values]
-    long = wide.select(time, F.inline(F.array(*structs)))
-    keep = F.lit(False)
-    for m in measures:
-        keep = keep | F.col(m).isNotNull()
-    return long.where(keep).select(key, time, *measures)
+    structs = [F.struct(F.lit(v).alias(key), *[F.col(f"`{i}|{m}`").alias(m) for m in measures])
+               for i, v in enumerate(values)]
+    return (wide.select(time, F.inline(F.array(*structs)))
+            .dropna("all", subset=measures)
+            .select(key, time, *measures))
 
 
 def label_codes(df: DataFrame, col: str, code: str = "code") -> DataFrame:

@@ -92,9 +92,9 @@ def first_six_families_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
 def family_panel_unpivot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Round trip of the family panel through its wide per-date layout.
 
-    The wide layout has one ``<family>|sales`` and ``<family>|onpromotion``
-    column per family; unpivoting it drops cells where both are empty.
-    The family list is a small fixed dimension, read once to name the columns.
+    The wide layout has a column of sales and one of promotions per family,
+    named by the family's position in the list; unpivoting it drops cells
+    where both are empty. The family list is a small fixed dimension, read once.
     """
     panel = C.family_panel(spark, tables_dir)
     families = [r[0] for r in panel.select("family").distinct().orderBy("family").collect()]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.ml.regression import Regressor
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -11,7 +12,7 @@ from panelcast.operators.multistep import (
 )
 from panelcast.functions.numeric import clip_lower
 from panelcast.operators.panel import label_codes
-from panelcast.operators.trees import CHAIN_PARAMS, fit_boosted, fit_boosted_many
+from panelcast.operators.trees import FittedModel, fit_regressor, fit_regressors
 from panelcast.operators.windows import lag_of, lead_of
 from panelcast.plans import common as C
 
@@ -143,11 +144,14 @@ def _chain_features(h: int) -> list[str]:
     return [*TREE_BASE, *[f"c_{j}" for j in range(1, h)]]
 
 
-def fit_dirrec_trees(table: DataFrame):
-    """Sixteen boosted models; model h sees the base features and the true steps 1..h-1."""
+def fit_dirrec(table: DataFrame, regressor: Regressor | None = None) -> list[FittedModel]:
+    """Sixteen models; model h sees the base features and the true steps 1..h-1.
+
+    ``regressor`` is any estimator of ``pyspark.ml.regression``; boosted trees by default.
+    """
     train = table.select("*", *[F.col(f"y_step_{j}").alias(f"c_{j}") for j in range(1, STEPS)])
     specs = [(_chain_features(h), f"y_step_{h}") for h in range(1, STEPS + 1)]
-    return fit_boosted_many(train, specs, CHAIN_PARAMS)
+    return fit_regressors(train, specs, regressor)
 
 
 def score_chain(models, rows: DataFrame) -> DataFrame:
@@ -158,10 +162,10 @@ def score_chain(models, rows: DataFrame) -> DataFrame:
     return scored
 
 
-def dirrec_chain_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+def dirrec_chain_forecast(spark: SparkSession, tables_dir: str, regressor: Regressor | None = None) -> DataFrame:
     """Sixteen chained boosted step models, scored in-sample on every table row."""
     table = training_table(spark, tables_dir)
-    models = fit_dirrec_trees(table)
+    models = fit_dirrec(table, regressor)
     scored = score_chain(models, table.select("family", "date", *TREE_BASE, *step_names(STEPS)))
     items = F.array(*[F.struct(F.lit(h).alias("step"), F.col(f"y_step_{h}").alias("target"),
                                clip_lower(F.col(f"p_{h}")).alias("prediction"))
@@ -169,9 +173,9 @@ def dirrec_chain_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scored.select("family", "date", F.inline(items))
 
 
-def future_multistep_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+def future_multistep_forecast(spark: SparkSession, tables_dir: str, regressor: Regressor | None = None) -> DataFrame:
     """Each family's next 16 days from the chained boosted step models and its last four values."""
-    models = fit_dirrec_trees(training_table(spark, tables_dir))
+    models = fit_dirrec(training_table(spark, tables_dir), regressor)
     scored = score_chain(models, last_lags(spark, tables_dir))
     items = F.array(*[F.struct(F.lit(h).alias("step"), clip_lower(F.col(f"p_{h}")).alias("prediction"))
                       for h in range(1, STEPS + 1)])
@@ -179,11 +183,10 @@ def future_multistep_forecast(spark: SparkSession, tables_dir: str) -> DataFrame
     return rows.select("family", future_dates(F.col("step")).alias("date"), "step", "prediction")
 
 
-def direct_tree_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+def direct_tree_forecast(spark: SparkSession, tables_dir: str, regressor: Regressor | None = None) -> DataFrame:
     """Sixteen independent boosted step models on lags and family code, scored in-sample."""
     table = training_table(spark, tables_dir)
-    models = fit_boosted_many(table, [(TREE_BASE, f"y_step_{h}") for h in range(1, STEPS + 1)],
-                              CHAIN_PARAMS)
+    models = fit_regressors(table, [(TREE_BASE, f"y_step_{h}") for h in range(1, STEPS + 1)], regressor)
     scored = table
     for h, model in enumerate(models, start=1):
         scored = model.transform(scored, f"p_{h}")
@@ -193,9 +196,9 @@ def direct_tree_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scored.select("family", "date", F.inline(items))
 
 
-def recursive_tree_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+def recursive_tree_forecast(spark: SparkSession, tables_dir: str, regressor: Regressor | None = None) -> DataFrame:
     """One boosted one-step model rolled forward 16 days on its own unclipped output."""
-    model = fit_boosted(training_table(spark, tables_dir), TREE_BASE, "y_step_1", CHAIN_PARAMS)
+    model = fit_regressor(training_table(spark, tables_dir), TREE_BASE, "y_step_1", regressor)
     state = last_lags(spark, tables_dir)
     lags = lag_names(LAGS)
     for h in range(1, STEPS + 1):

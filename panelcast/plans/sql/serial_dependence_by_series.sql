@@ -28,8 +28,7 @@ WITH valid AS (
   FROM pairs GROUP BY store_nbr, family
 )
 SELECT store_nbr, family, n_pairs,
-       CASE WHEN n_pairs >= 2 THEN slope END AS slope,
-       CASE WHEN n_pairs >= 2 THEN correlation END AS correlation,
-       CASE WHEN n_pairs >= 2 AND slope > 0 THEN 'persistent'
-            WHEN n_pairs >= 2 AND slope < 0 THEN 'oscillating' END AS label
+       CASE WHEN correlation IS NOT NULL THEN slope END AS slope, correlation,
+       CASE WHEN correlation IS NOT NULL AND slope > 0 THEN 'persistent'
+            WHEN correlation IS NOT NULL AND slope < 0 THEN 'oscillating' END AS label
 FROM fit

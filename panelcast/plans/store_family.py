@@ -18,7 +18,7 @@ from panelcast.operators.design import project, with_seasonal_design
 from panelcast.operators.level import log_level_forecast, promotion_lift
 from panelcast.operators.multistep import lag_names, multistep_frame, step_names
 from panelcast.operators.regression import dependence_label, pair_correlation
-from panelcast.operators.trees import fit_boosted
+from panelcast.operators.trees import fit_regressor
 from panelcast.operators.windows import lag_of, lead_of, position, rolling
 from panelcast.plans import common as C
 from panelcast.session import job_folder
@@ -93,16 +93,18 @@ def store_family_holdout_rmsle(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def serial_dependence_by_series(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Lag-one slope, correlation and label for every store and family series."""
+    """Lag-one slope, correlation and label for every store and family series.
+
+    All three are null with fewer than two pairs, or if either side of the pairs is constant.
+    """
     panel = C.daily_panel(spark, tables_dir)
     pairs = panel.select(*KEY, "sales", lag_of("sales", 1, KEY, "date").alias("prev"))
     y, x = F.col("sales"), F.col("prev")
     fit = pairs.groupBy(*KEY).agg(F.regr_count(y, x).alias("n_pairs"),
                                   F.regr_slope(y, x).alias("slope"),
                                   pair_correlation(y, x).alias("correlation"))
-    defined = F.col("n_pairs") >= 2
-    return fit.select(*KEY, "n_pairs", F.when(defined, F.col("slope")).alias("slope"),
-                      F.when(defined, F.col("correlation")).alias("correlation")) \
+    defined = (F.col("n_pairs") >= 2) & F.col("correlation").isNotNull()
+    return fit.select(*KEY, "n_pairs", F.when(defined, F.col("slope")).alias("slope"), "correlation") \
         .withColumn("label", dependence_label(F.col("slope")))
 
 
@@ -163,7 +165,7 @@ def hybrid_plan_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
                  .select("sales", "stage1", F.col("onpromotion").cast("double").alias("promo_feature"),
                          "family_code", F.dayofmonth("date").alias("day_of_month"))
                  .withColumn("residual", F.col("sales") - F.col("stage1")))
-    model = fit_boosted(train, STAGE2, "residual")
+    model = fit_regressor(train, STAGE2, "residual")
     plan_rows = (plan_trend(spark, tables_dir)
                  .join(F.broadcast(codes), "family", "left")
                  .select("id", F.coalesce("trend", F.lit(0.0)).alias("stage1"),

@@ -1,11 +1,11 @@
-"""Exact neighbour search: broadcast and chunked paths agree with brute force, ties included."""
+"""Exact neighbour search agrees with brute force, ties included."""
 
 import datetime as dt
 
 import numpy as np
 import pytest
 
-from panelcast.operators.neighbors import PoolTooLarge, knn_mean
+from panelcast.operators.neighbors import knn_mean
 
 
 def brute_force(pool, queries, k):
@@ -36,21 +36,14 @@ def frames(spark, pool, queries):
     return p, q
 
 
-@pytest.mark.parametrize("max_pool_rows", [1_000_000, 7])
-def test_matches_brute_force(spark, data, max_pool_rows):
+@pytest.mark.parametrize("size", [60, 7, 1, 0])
+def test_matches_brute_force(spark, data, size):
     pool, queries = data
     p, q = frames(spark, pool, queries)
-    got = knn_mean(q, p, ["a", "b", "c"], "y", order=["family", "date"], k=5,
-                   query_keys=["family", "date"], max_pool_rows=max_pool_rows)
+    p = p.where(" OR ".join(f"(family = '{f}' AND date = '{d}')" for f, d, *_ in pool[:size]) or "false")
+    got = knn_mean(q, p, ["a", "b", "c"], "y", group="family", order=["family", "date"], query_keys=["family", "date"])
     result = {(r.family, r.date): r.knn for r in got.collect()}
-    expected = brute_force(pool, queries, 5)
+    expected = brute_force(pool[:size], queries, 5) if size else {key: None for key, _ in queries}
     assert set(result) == set(expected)
     for key, value in expected.items():
-        assert result[key] == pytest.approx(value, abs=1e-12)
-
-
-def test_large_pool_needs_query_keys(spark, data):
-    pool, queries = data
-    p, q = frames(spark, pool, queries)
-    with pytest.raises(PoolTooLarge):
-        knn_mean(q, p, ["a", "b", "c"], "y", order=["family", "date"], max_pool_rows=7)
+        assert result[key] == (value if value is None else pytest.approx(value, abs=1e-12))

@@ -7,8 +7,10 @@ import os
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import functions as F
 
+from panelcast.operators.trees import boosted_trees
 from panelcast.plans import hybrid, multistep, store_family
 from panelcast.plans.oracles import oracle_queries
 from tests.compare import duckdb_frame, spark_frame
@@ -16,6 +18,11 @@ from tests.compare import duckdb_frame, spark_frame
 SQL = oracle_queries()
 
 
+@pytest.fixture(scope="module")
+def few_trees(spark):
+    return boosted_trees(maxIter=10, maxDepth=4)
+
+
 @pytest.fixture(scope="module")
 def tables(data_root):
     return os.path.join(data_root, "sf0.001")
@@ -26,7 +33,7 @@ def rmse(a, b):
 
 
 def test_hybrid_in_sample(spark, tables):
-    out = hybrid.boosted_hybrid(hybrid.hybrid_rows(spark, tables), train_only=False)
+    out = hybrid.trend_hybrid(hybrid.hybrid_rows(spark, tables), train_only=False)
     pdf = spark_frame(out.select("family", "date", "t", "sales", "trend_fit", "raw", "prediction"))
     assert pdf.prediction.notna().all() and (pdf.prediction.astype(float) >= 0).all()
     for fam, part in pdf.groupby("family"):
@@ -51,13 +58,31 @@ def test_holdout_ignores_valid_sales(spark):
     base = spark.createDataFrame(rows, schema)
     # made-up change: valid-row sales multiplied by 100
     changed = base.withColumn("sales", F.when(F.col("split") == "valid", F.col("sales") * 100).otherwise(F.col("sales")))
-    a = spark_frame(hybrid.boosted_hybrid(base, True).select("family", "date", "trend_fit", "prediction"))
-    b = spark_frame(hybrid.boosted_hybrid(changed, True).select("family", "date", "trend_fit", "prediction"))
+    a = spark_frame(hybrid.trend_hybrid(base, True).select("family", "date", "trend_fit", "prediction"))
+    b = spark_frame(hybrid.trend_hybrid(changed, True).select("family", "date", "trend_fit", "prediction"))
     merged = a.merge(b, on=["family", "date"])
     assert np.allclose(merged.trend_fit_x.astype(float), merged.trend_fit_y.astype(float))
     assert np.allclose(merged.prediction_x.astype(float), merged.prediction_y.astype(float))
 
 
+def test_linear_second_stage(spark, tables):
+    rows = hybrid.known_promotion(hybrid.with_trend(hybrid.hybrid_rows(spark, tables), train_only=False))
+    pdf = spark_frame(rows.select("family", "date", "sales", "trend_fit", "onpromotion", "family_code", "day_of_month"))
+    pdf = pdf.sort_values(["family", "date"])
+    x = np.column_stack([np.ones(len(pdf)), pdf[["onpromotion", "family_code", "day_of_month"]].astype(float)])
+    trend = pdf.trend_fit.astype(float).to_numpy()
+    beta = np.linalg.lstsq(x, pdf.sales.astype(float).to_numpy() - trend, rcond=None)[0]
+    out = spark_frame(hybrid.hybrid_linear_stage_fit(spark, tables)).sort_values(["family", "date"])
+    assert np.allclose(out.prediction.astype(float), np.maximum(0, trend + x @ beta), atol=1e-6)
+
+
+def test_any_regressor_can_be_a_stage(spark, tables):
+    tree = DecisionTreeRegressor(maxDepth=3, maxBins=64)
+    out = spark_frame(hybrid.trend_hybrid(hybrid.hybrid_rows(spark, tables), False, tree)
+                      .select("sales", "trend_fit", "raw", "prediction"))
+    assert rmse(out.raw, out.sales) < rmse(out.trend_fit, out.sales)
+
+
 def test_boosted_pooled_regression(spark, tables):
     pdf = spark_frame(hybrid.boosted_pooled_regression(spark, tables))
     assert pdf.prediction.notna().all()
@@ -65,10 +90,10 @@ def test_boosted_pooled_regression(spark, tables):
     assert rmse(train.prediction, train.sales) < rmse(np.full(len(train), train.sales.astype(float).mean()), train.sales)
 
 
-def test_tree_step_models(spark, tables):
+def test_tree_step_models(spark, tables, few_trees):
     table = duckdb_frame(tables, SQL["multistep_training_table"])
-    direct = spark_frame(multistep.direct_tree_forecast(spark, tables))
-    chain = spark_frame(multistep.dirrec_chain_forecast(spark, tables))
+    direct = spark_frame(multistep.direct_tree_forecast(spark, tables, few_trees))
+    chain = spark_frame(multistep.dirrec_chain_forecast(spark, tables, few_trees))
     for out in (direct, chain):
         assert len(out) == 16 * len(table)
         assert out.groupby(["family", "date"]).size().eq(16).all()
@@ -78,14 +103,14 @@ def test_tree_step_models(spark, tables):
         assert rmse(part.prediction, part.target) < rmse(baseline, part.target)
 
 
-def test_future_tree_forecasts(spark, tables):
+def test_future_tree_forecasts(spark, tables, few_trees):
     panel = duckdb_frame(tables, SQL["family_daily_panel"])
     panel["date"] = pd.to_datetime(panel["date"])
     ranged = panel[(panel.date >= "2017-01-01") & (panel.date <= "2017-08-15")]
     eligible = {f for f, n in ranged.groupby("family").size().items() if n >= 4}
     expected_dates = [dt.date(2017, 8, 16) + dt.timedelta(days=i) for i in range(16)]
     for job in (multistep.future_multistep_forecast, multistep.recursive_tree_forecast):
-        out = spark_frame(job(spark, tables))
+        out = spark_frame(job(spark, tables, few_trees))
         assert set(out.family) == eligible
         for _, part in out.groupby("family"):
             assert sorted(part.date) == expected_dates
