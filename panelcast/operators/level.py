@@ -1,10 +1,10 @@
 """Log-level forecasts: a recent level per series plus a pooled promotion effect.
 
-For a skewed, zero-heavy sales series scored by log error, the mean of
-``log(1 + sales)`` over recent weeks is a strong level. On top of it, the
-mean log residual of each (family, on promotion or not) group captures the
-promotion lift shared by all stores. Everything is a grouped aggregate; the
-effect table is one row per family and flag, a small bounded dimension.
+For a skewed, zero-heavy sales series scored by log error, a mean of
+``log(1 + sales)`` that favours recent days is a strong level. On top of it,
+the mean log residual of each (family, on promotion or not) group captures
+the promotion lift shared by all stores. One aggregate per series holds all
+that the level, the effects and the family levels need.
 """
 
 from __future__ import annotations
@@ -14,33 +14,50 @@ from pyspark.sql import functions as F
 
 from panelcast.functions.numeric import clip_lower
 
+#: Days after which a day of history counts half.
+HALF_LIFE_DAYS = 28
 
-def log_level_forecast(history: DataFrame, future: DataFrame, keys: list[str], group: str,
-                       end: str, window_days: int, promo: str = "onpromotion",
-                       out: str = "forecast") -> DataFrame:
-    """Forecast ``future`` rows from the ``window_days`` of ``history`` ending at ``end``.
 
-    ``history`` holds ``keys``, ``date``, ``sales`` and ``promo`` (a
-    calendar-complete panel); ``future`` holds ``keys``, ``date`` and
-    ``promo``. Series without history fall back to their ``group``'s level,
-    then to zero. The result is never null, NaN or negative.
+def series_levels(history: DataFrame, keys: list[str], end: str, half_life: float = HALF_LIFE_DAYS,
+                  promo: str = "onpromotion") -> DataFrame:
+    """Weighted sums of log sales per series, over all days from its first one to ``end``.
+
+    Returns ``keys``, the weights and log sums of promoted (``w1``, ``s1``) and other days
+    (``w0``, ``s0``), and ``level``, the mean of all. A day without a row is an unpromoted day
+    without sales; the sum of such weights has a closed form, so no row is made for it.
     """
-    end_date = F.to_date(F.lit(end))
-    recent = history.where((F.col("date") > F.date_sub(end_date, window_days)) & (F.col("date") <= end_date)) \
-        .select(*keys, F.log1p(F.greatest(F.col("sales"), F.lit(0.0))).alias("lg"),
-                (F.coalesce(F.col(promo), F.lit(0)) > 0).alias("promoted"))
-    base = recent.groupBy(*keys).agg(F.avg("lg").alias("base"))
-    with_base = recent.join(base, keys)
-    effect = with_base.groupBy(group, "promoted").agg(F.avg(F.col("lg") - F.col("base")).alias("effect"))
-    group_level = recent.groupBy(group).agg(F.avg("lg").alias("group_base"))
-    planned = future.withColumn("promoted", F.coalesce(F.col(promo), F.lit(0)) > 0)
-    scored = (planned.join(base, keys, "left")
-                     .join(F.broadcast(group_level), group, "left")
-                     .join(F.broadcast(effect), [group, "promoted"], "left"))
-    level = F.coalesce(F.col("base"), F.col("group_base"), F.lit(0.0)) + F.coalesce(F.col("effect"), F.lit(0.0))
-    value = F.nanvl(F.expm1(level), F.lit(0.0))
-    return scored.withColumn(out, F.coalesce(clip_lower(value), F.lit(0.0))) \
-        .drop("base", "group_base", "effect", "promoted")
+    decay = 0.5 ** (1 / half_life)
+    age = F.datediff(F.to_date(F.lit(end)), "date")
+    weight = F.pow(F.lit(decay), age)
+    logged = F.log1p(F.greatest(F.col("sales"), F.lit(0.0))) * weight
+    promoted = F.coalesce(F.col(promo), F.lit(0)) > 0
+    sums = history.where(age >= 0).groupBy(*keys).agg(
+        F.coalesce(F.sum(F.when(promoted, weight)), F.lit(0.0)).alias("w1"),
+        F.coalesce(F.sum(F.when(promoted, logged)), F.lit(0.0)).alias("s1"),
+        F.coalesce(F.sum(F.when(~promoted, logged)), F.lit(0.0)).alias("s0"),
+        ((1 - F.pow(F.lit(decay), F.max(age) + 1)) / (1 - decay)).alias("whole"))
+    return sums.select(*keys, F.greatest(F.col("whole") - F.col("w1"), F.lit(0.0)).alias("w0"), "s0", "w1", "s1",
+                       ((F.col("s0") + F.col("s1")) / F.col("whole")).alias("level"))
+
+
+def log_level_forecast(levels: DataFrame, future: DataFrame, keys: list[str], group: str,
+                       promo: str = "onpromotion", out: str = "forecast") -> DataFrame:
+    """Forecast ``future`` rows from ``levels``, the result of ``series_levels``.
+
+    ``future`` holds ``keys``, ``date`` and ``promo``. Series without history
+    fall back to their ``group``'s level, then to zero. The result is never
+    null, NaN or negative.
+    """
+    effect = [F.try_divide(F.sum(F.col(f"s{i}") - F.col("level") * F.col(f"w{i}")), F.sum(f"w{i}")).alias(f"effect{i}")
+              for i in (0, 1)]
+    groups = levels.groupBy(group).agg(
+        F.try_divide(F.sum(F.col("s0") + F.col("s1")), F.sum(F.col("w0") + F.col("w1"))).alias("group_level"), *effect)
+    scored = (future.join(levels.select(*keys, "level"), keys, "left")
+                    .join(F.broadcast(groups), group, "left"))
+    lift = F.when(F.coalesce(F.col(promo), F.lit(0)) > 0, F.col("effect1")).otherwise(F.col("effect0"))
+    value = F.expm1(F.coalesce("level", "group_level", F.lit(0.0)) + F.coalesce(lift, F.lit(0.0)))
+    return scored.withColumn(out, F.coalesce(clip_lower(F.nanvl(value, F.lit(0.0))), F.lit(0.0))) \
+        .drop("level", "group_level", "effect0", "effect1")
 
 
 def promotion_lift(history: DataFrame, keys: list[str], group: str, end: str, window_days: int,

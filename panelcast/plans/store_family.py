@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from panelcast.functions.calendar import SEASONAL_TERMS
 from panelcast.functions.numeric import clip_lower, rmsle
 from panelcast.operators.design import project, with_seasonal_design
-from panelcast.operators.level import log_level_forecast, promotion_lift
+from panelcast.operators.level import log_level_forecast, promotion_lift, series_levels
 from panelcast.operators.multistep import lag_names, multistep_frame, step_names
 from panelcast.operators.regression import dependence_label, pair_correlation
 from panelcast.operators.trees import fit_regressor
@@ -182,25 +182,22 @@ def store_family_hybrid_forecast(spark: SparkSession, tables_dir: str) -> DataFr
     return C.publish(spark, hybrid_plan_forecast(spark, tables_dir), "store_family_hybrid_forecast")
 
 
-# Days of history behind the submission's series level.
-LEVEL_WINDOW_DAYS = 56
-
-
 def forecast_submission(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unit-sales forecast for every plan row, written as one ``id,sales`` file.
 
-    Model: each series' mean log sales over the last 8 weeks of the feed,
-    plus the family's mean log lift on promoted and unpromoted days, using
-    the plan's promotions. On a holdout of the feed's last 16 days it beats
-    both the extrapolated linear trend and a zero forecast in RMSLE. Every
-    plan id gets a finite, non-negative value, also pairs without history.
+    Model: each series' mean log sales over its whole history, in which a day
+    counts half as much as one four weeks later, plus the family's mean log
+    lift on promoted and other days, using the plan's promotions. A series
+    that stopped selling fades to zero. On a holdout of the feed's last 16
+    days it beats both the extrapolated linear trend and a zero forecast in
+    RMSLE. Every plan id gets a finite, non-negative value, also pairs
+    without history.
     """
-    history = C.daily_panel_in_range(spark, tables_dir)
+    levels = C.publish(spark, series_levels(C.current(spark, tables_dir), KEY, C.RANGE_END), "series_levels")
     planned = C.plan(spark, tables_dir).select("id", *KEY, "date", "onpromotion")
-    fc = log_level_forecast(history, planned, KEY, "family", C.RANGE_END, LEVEL_WINDOW_DAYS)
-    sub = fc.select("id", F.col("forecast").alias("sales"))
-    table = C.publish(spark, sub, "submission_table")
-    write_single_csv(table.orderBy("id"), job_folder(spark, "submission"))
+    fc = log_level_forecast(levels, planned, KEY, "family")
+    table = C.publish(spark, fc.select("id", F.col("forecast").alias("sales")), "submission_table")
+    write_single_csv(table, job_folder(spark, "submission"))
     return table
 
 
@@ -221,13 +218,16 @@ def store_family_cycles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return strongest_cycles(residual, KEY, "date", "residual", TOP_CYCLES)
 
 
+# Days of history behind the promotion lift.
+LIFT_WINDOW_DAYS = 56
+
+
 def promotion_lift_by_family(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log sales lift on promoted days per family over the feed's last eight weeks.
 
-    The same effects the submission forecast adds to each series' level: mean
-    log sales above the series' own level on promoted days, on other days,
-    and their difference.
+    Mean log sales above the series' own level on promoted days, on other
+    days, and their difference.
     """
     history = C.daily_panel_in_range(spark, tables_dir)
-    lift = promotion_lift(history, KEY, "family", C.RANGE_END, LEVEL_WINDOW_DAYS)
+    lift = promotion_lift(history, KEY, "family", C.RANGE_END, LIFT_WINDOW_DAYS)
     return lift.select("family", "n_promoted", "n_other", "promoted_effect", "other_effect", "lift")

@@ -5,7 +5,7 @@ import os
 import numpy as np
 from pyspark.sql import functions as F
 
-from panelcast.operators.level import log_level_forecast
+from panelcast.operators.level import log_level_forecast, series_levels
 from panelcast.plans import common as C
 
 KEY = ["store_nbr", "family"]
@@ -22,8 +22,8 @@ def test_level_model_beats_trend_and_zero_on_holdout(spark, data_root):
     cut = "2017-07-30"
     history = panel.where(F.col("date") <= cut)
     actual = panel.where((F.col("date") > cut) & (F.col("date") <= "2017-08-15"))
-    fc = log_level_forecast(history, actual.select(*KEY, "date", "onpromotion", "sales"), KEY, "family",
-                            cut, 56)
+    fc = log_level_forecast(series_levels(C.current(spark, tables), KEY, cut),
+                            actual.select(*KEY, "date", "onpromotion", "sales"), KEY, "family")
     assert fc.count() == actual.count()
     assert fc.where(F.col("forecast").isNull() | F.isnan("forecast") | (F.col("forecast") < 0)).count() == 0
     level_err = rmsle(fc, "forecast")
@@ -41,3 +41,20 @@ def test_level_model_beats_trend_and_zero_on_holdout(spark, data_root):
     panel.unpersist()
     assert level_err < trend_err
     assert level_err < zero_err
+
+
+def test_days_without_rows_count_as_no_sales(spark):
+    rows = [(1, "A", "2017-01-01", 50.0, 0), (1, "A", "2017-01-03", 7.0, 2), (2, "A", "2017-07-29", 9.0, None)]
+    history = spark.createDataFrame(rows, "store_nbr long, family string, date string, sales double, onpromotion long") \
+        .withColumn("date", F.to_date("date"))
+    levels = series_levels(history, KEY, "2017-07-30", half_life=10)
+    found = {r.store_nbr: r for r in levels.collect()}
+    weights = 0.5 ** (np.arange(211)[::-1] / 10)
+    sales = np.zeros(211)
+    sales[[0, 2]] = 50, 7
+    assert np.isclose(found[1].level, np.average(np.log1p(sales), weights=weights))
+    assert np.isclose(found[1].w1, weights[2]) and np.isclose(found[1].w0, weights.sum() - weights[2])
+    future = spark.createDataFrame([(1, "A", 0), (2, "A", 0), (3, "A", 1), (3, "B", None)],
+                                   "store_nbr long, family string, onpromotion long")
+    forecast = {(r.store_nbr, r.family): r.forecast for r in log_level_forecast(levels, future, KEY, "family").collect()}
+    assert forecast[1, "A"] < 0.1 < forecast[2, "A"] and forecast[3, "B"] == 0
