@@ -2,13 +2,14 @@
 
 Text nodes that share a path of tags from the root play the same part on a page: the paragraphs
 of an article share one, the entries of a menu another. Long, punctuated text marks the paths
-that carry content. The element that holds most of it is the article.
+that carry content. The element that holds all of it, with its heading, is the article.
 """
 
 from __future__ import annotations
 
 import re
 from html.parser import HTMLParser
+from os.path import commonprefix
 
 import numpy as np
 import pandas as pd
@@ -33,6 +34,7 @@ ENDS_PARAGRAPH = frozenset("address article aside blockquote div dl fieldset fig
                            "hr main nav ol p pre section table ul".split())
 #: Elements that belong to an article and can't be one.
 PARTS = frozenset("p h1 h2 h3 h4 h5 h6 li ul ol dl dt dd blockquote pre figure figcaption table tbody thead tr td th".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Words in a class, id or role that mark menus, notices, adverts and reader comments.
 ASIDE = re.compile(r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|advertising|banner|breadcrumbs?|comments?|complementary|"
                    r"contentinfo|cookies?|consent|disqus|footer|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|"
@@ -76,7 +78,7 @@ class _Page(HTMLParser):
         if tag not in INLINE:
             self.end_block()
         if tag == "br":
-            self.pieces.append(" ")
+            self.handle_data(" ")
         if tag in VOID:
             return
         named = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
@@ -126,6 +128,25 @@ def _content_paths(blocks: list[tuple[str, tuple]]) -> set[tuple[str, ...]]:
     return {path for path, x in zip(totals, score) if x >= least - 1e-9}
 
 
+def _article(blocks: list[tuple[str, tuple[tuple[str, int], ...]]]) -> tuple[tuple[str, int], ...]:
+    """Path to the element that holds all dense text and the last heading before it.
+
+    If article or main elements enclose that, the outermost of them is taken, so that titles and
+    short sections beside the dense text stay.
+    """
+    paths = _content_paths(blocks)
+    dense = [i for i, (_, within) in enumerate(blocks) if tuple(tag for tag, _ in within) in paths]
+    titles = [i for i, (_, within) in enumerate(blocks) if any(tag in HEADINGS for tag, _ in within)]
+    first = min(set(dense) - set(titles), default=dense[0])
+    shared = commonprefix([blocks[i][1] for i in dense + [i for i in titles if i < first][-1:]])
+    for depth, (tag, _) in enumerate(shared, 1):
+        if tag in ("article", "main"):
+            return shared[:depth]
+    while shared and shared[-1][0] in PARTS:
+        shared = shared[:-1]
+    return shared
+
+
 def main_text(html: str | None) -> str:
     """The article of a page, its blocks joined by line breaks; empty if there is none."""
     page = _Page()
@@ -134,20 +155,8 @@ def main_text(html: str | None) -> str:
     page.end_block()
     if not page.blocks:
         return ""
-    paths = _content_paths(page.blocks)
-    held: dict[int, int] = {}
-    for text, within in page.blocks:
-        if tuple(tag for tag, _ in within) in paths:
-            for _, number in within:
-                held[number] = held.get(number, 0) + len(text)
-    whole = sum(len(text) for text, within in page.blocks if tuple(tag for tag, _ in within) in paths)
-    article = 0
-    for _, within in page.blocks:
-        for tag, number in within:
-            if tag not in PARTS and number > article and 3 * held.get(number, 0) >= 2 * whole:
-                article = number
-    return "\n".join(text for text, within in page.blocks
-                     if not article or any(number == article for _, number in within))
+    article = _article(page.blocks)
+    return "\n".join(text for text, within in page.blocks if within[:len(article)] == article)
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
