@@ -8,6 +8,9 @@ that carry content. The element that holds all of it, with its heading, is the a
 from __future__ import annotations
 
 import re
+from collections import Counter
+from collections.abc import Iterator
+from dataclasses import dataclass
 from html.parser import HTMLParser
 from os.path import commonprefix
 
@@ -40,30 +43,89 @@ ASIDE = re.compile(r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|advertising|bann
                    r"contentinfo|cookies?|consent|disqus|footer|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|"
                    r"pagination|popup|promo|promoted|recommended|related|replies|share|sharing|sidebar|site-header|social|"
                    r"sponsor|sponsored|subscribe|toolbar|widget)(?:$|[\s_-])", re.IGNORECASE)
+#: Names of lists of reader comments or of other articles, whose entries may be article elements.
+LISTS = re.compile(r"(?:^|\s)(?:comments?|replies|related|recommended)(?:[_-](?:area|articles|list|posts|section|stories|thread))?"
+                   r"(?:$|\s)", re.IGNORECASE)
+
+
+@dataclass
+class _Aside:
+    """An element whose name marks it as an aside.
+
+    ``around`` is the number of the next aside outside it, or 0; ``within`` has its outer tags.
+    """
+
+    around: int
+    lists: bool
+    within: frozenset[str]
+    has_article: bool = False
 
 
 class _Page(HTMLParser):
-    """Collects a page's blocks of text outside hidden elements, with the path to each.
+    """Collects a page's pieces of text outside hidden elements, by block, with the path to each.
 
-    ``open`` holds (tag, element number, hidden) for every open element.
+    ``open`` holds (tag, element number, hidden, number of the innermost aside) for every open
+    element. Whether an aside is left out depends on what it holds, so its text is collected too.
     """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, int, bool]] = []
+        self.open: list[tuple[str, int, bool, int]] = []
         self.elements = 0
-        self.pieces: list[str] = []
-        self.blocks: list[tuple[str, tuple[tuple[str, int], ...]]] = []
+        self.asides: dict[int, _Aside] = {}
+        self.pieces: list[tuple[str, int]] = []
+        self.blocks: list[tuple[list[tuple[str, int]], tuple[tuple[str, int], ...]]] = []
         self.within: tuple[tuple[str, int], ...] = ()
 
     def end_block(self) -> None:
-        text = " ".join("".join(self.pieces).split())
-        if text:
-            self.blocks.append((text, self.within))
+        if self.pieces:
+            self.blocks.append((self.pieces, self.within))
         self.pieces = []
 
+    def texts(self, left_out: set[int]) -> list[tuple[str, tuple[tuple[str, int], ...]]]:
+        """The blocks that have text outside the asides ``left_out``."""
+        joined = ((" ".join("".join([x for x, aside in pieces if aside not in left_out]).split()), within)
+                  for pieces, within in self.blocks)
+        return [(text, within) for text, within in joined if text]
+
+    def _around(self, aside: int) -> Iterator[int]:
+        while aside:
+            yield aside
+            aside = self.asides[aside].around
+
+    def left_out(self) -> set[int]:
+        """The asides to leave out, with all asides inside them.
+
+        One that holds an article or main element is a wrapper and stays, unless it lists comments
+        or other articles. So does one with most of the dense text, if it is part of an article or
+        no article has text outside it.
+        """
+        blocks = self.texts(set()) if self.asides else []
+        if not blocks:
+            return set()
+        paths = _content_paths(blocks)
+        kind = "article" if any(tag == "article" for _, within in blocks for tag, _ in within) else "main"
+        dense, in_articles = Counter(), Counter()
+        for pieces, within in self.blocks:
+            tags = tuple(tag for tag, _ in within)
+            for text, aside in pieces:
+                around = [*self._around(aside), 0]
+                size = len(text.strip())
+                for number in around:
+                    dense[number] += size * (tags in paths)
+                if kind in tags and not any(self.asides[number].lists for number in around[:-1]):
+                    for number in around:
+                        in_articles[number] += size
+        out: set[int] = set()
+        for number, aside in self.asides.items():
+            wraps = aside.has_article and not aside.lists
+            elsewhere = in_articles[0] > in_articles[number] and (aside.lists or kind not in aside.within)
+            if aside.around in out or not wraps and (elsewhere or 2 * dense[number] <= dense[0]):
+                out.add(number)
+        return out
+
     def _close(self, index: int) -> None:
-        if any(tag not in INLINE for tag, _, _ in self.open[index:]):
+        if any(tag not in INLINE for tag, *_ in self.open[index:]):
             self.end_block()
         del self.open[index:]
 
@@ -82,13 +144,18 @@ class _Page(HTMLParser):
         if tag in VOID:
             return
         named = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
-        inside = bool(self.open) and self.open[-1][2]
-        in_article = any(name in ("article", "main") for name, _, _ in self.open)
+        inside, aside = self.open[-1][2:] if self.open else (False, 0)
+        in_article = any(name in ("article", "main") for name, *_ in self.open)
         hidden = (inside or tag in HIDDEN or (tag == "header" and not in_article)
-                  or any(k == "hidden" for k, _ in attrs)
-                  or tag not in ("html", "body", "main") and bool(ASIDE.search(named)))
+                  or any(k == "hidden" for k, _ in attrs))
         self.elements += 1
-        self.open.append((tag, self.elements, hidden))
+        if tag in ("article", "main") and not hidden:
+            for number in self._around(aside):
+                self.asides[number].has_article = True
+        elif not hidden and tag not in ("html", "body") and ASIDE.search(named):
+            self.asides[self.elements] = _Aside(aside, bool(LISTS.search(named)), frozenset(tag for tag, *_ in self.open))
+            aside = self.elements
+        self.open.append((tag, self.elements, hidden, aside))
 
     def handle_endtag(self, tag: str) -> None:
         for i in range(len(self.open) - 1, -1, -1):
@@ -102,8 +169,8 @@ class _Page(HTMLParser):
         if self.open and self.open[-1][2]:
             return
         if not self.pieces:
-            self.within = tuple((tag, number) for tag, number, _ in self.open if tag not in INLINE)
-        self.pieces.append(data)
+            self.within = tuple((tag, number) for tag, number, *_ in self.open if tag not in INLINE)
+        self.pieces.append((data, self.open[-1][3] if self.open else 0))
 
 
 def _content_paths(blocks: list[tuple[str, tuple]]) -> set[tuple[str, ...]]:
@@ -153,10 +220,11 @@ def main_text(html: str | None) -> str:
     page.feed(html or "")
     page.close()
     page.end_block()
-    if not page.blocks:
+    blocks = page.texts(page.left_out())
+    if not blocks:
         return ""
-    article = _article(page.blocks)
-    return "\n".join(text for text, within in page.blocks if within[:len(article)] == article)
+    article = _article(blocks)
+    return "\n".join(text for text, within in blocks if within[:len(article)] == article)
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
