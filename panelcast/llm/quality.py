@@ -1,7 +1,7 @@
 """Selecting documents that resemble a clean target set, by importance resampling.
 
-Two generative models over hashed n-grams, one of target text and one of the whole corpus, give
-each passage a log importance weight: how much likelier it is as target text. A document weighs
+Two generative models over hashed n-grams of bytes, which need no word breaks, one of target text
+and one of the whole corpus, give each passage a log importance weight: how much likelier it is as target text. A document weighs
 as much as its worst passage, so one bad passage isn't outweighed by pages of common words.
 Documents are then drawn without replacement in proportion to their sharpened weights: adding
 Gumbel noise to log weights and taking the largest does that in one pass.
@@ -20,32 +20,36 @@ from panelcast.llm.common import read_table, staged, without
 
 #: Hash buckets of an n-gram model.
 BUCKETS = 1 << 18
-#: Bytes from the start of a word that make an n-gram.
+#: Bytes of an n-gram; one starts at every byte.
 GRAM_BYTES = 5
-#: Words in a passage.
-PASSAGE = 16
+#: N-grams in a passage.
+PASSAGE = 32
 #: Documents of each model that every bucket is given in advance; rare n-grams then say little.
 PRIOR = 0.5
 
 
-def word_starts(text: str | None) -> np.ndarray:
-    """The bucket of every word's first bytes, in order."""
-    codes = np.frombuffer(b" " + (text or "").encode() + b" " * GRAM_BYTES, np.uint8)
-    gap = codes <= 32
-    starts = np.flatnonzero(gap[:-1] & ~gap[1:]) + 1
-    grams, inside = np.zeros(len(starts), np.uint64), np.ones(len(starts), bool)
-    for i in range(GRAM_BYTES):
-        inside &= ~gap[starts + i]
-        grams = grams * np.uint64(257) + np.where(inside, codes[starts + i], 0).astype(np.uint64)
-    return (grams * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(46)).astype(np.int64)
+def grams(text: str | None) -> np.ndarray:
+    """The bucket of the n-gram at every byte, in order; none for white space alone."""
+    if not text or text.isspace():
+        return np.zeros(0, np.int64)
+    codes = np.maximum(np.frombuffer(text.encode() + b" " * (GRAM_BYTES - 1), np.uint8), 32).astype(np.uint64)
+    size = len(codes) - GRAM_BYTES + 1
+    found = codes[:size]
+    for i in range(1, GRAM_BYTES):
+        found = found * np.uint64(257) + codes[i:size + i]
+    return (found * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(46)).astype(np.int64)
 
 
 def _document_counts(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Documents with each n-gram: all of them, and those of the target set."""
     counts = np.zeros((2, BUCKETS + 1), np.int64)
+    last = np.zeros(BUCKETS, np.int64)
     for frame in frames:
         for text, target in zip(frame.text, frame.target):
-            seen = np.append(np.unique(word_starts(text)), BUCKETS)
+            found = grams(text)
+            places = np.arange(len(found))
+            last[found] = places
+            seen = np.append(found[last[found] == places], BUCKETS)
             counts[0, seen] += 1
             if target:
                 counts[1, seen] += 1
@@ -70,11 +74,11 @@ def log_ratios(docs: DataFrame, targets: DataFrame) -> np.ndarray:
 
 
 def log_weights(docs: DataFrame, ratios: np.ndarray) -> DataFrame:
-    """doc_id and ``log_weight``, the least sum over ``PASSAGE`` consecutive words; 0 without words."""
+    """doc_id and ``log_weight``, the least sum over ``PASSAGE`` consecutive n-grams; 0 without any."""
     shared = docs.sparkSession.sparkContext.broadcast(ratios)
 
     def weigh(text: str | None) -> float:
-        sums = np.concatenate([[0.0], np.cumsum(shared.value[word_starts(text)])])
+        sums = np.concatenate([[0.0], np.cumsum(shared.value[grams(text)])])
         size = min(PASSAGE, len(sums) - 1)
         return float((sums[size:] - sums[:len(sums) - size]).min())
 
