@@ -5,7 +5,7 @@ alone would let a source's total drift; here documents meet in pairs and one pas
 other at random until one of them has all or none of its extra copy. Each block of documents
 leaves one undecided, and these meet again, block by block, until one is left per source. Long
 documents meet first, so that the last one tends to be short. What its rounding adds or leaves out
-is made up by a few shorter documents.
+is made up by as many shorter documents as it takes.
 """
 
 from __future__ import annotations
@@ -81,7 +81,8 @@ def rounded(due: DataFrame, block: int = 256, seed: int = 0) -> DataFrame:
 
     ``due`` has doc_id, source, size (words, at least 1) and ``mass`` (words due, from 0 to
     size). Returns source, doc_id, size and ``extra``, 0 or 1. The last undecided document of a
-    source goes to the nearer side, and ``settled`` evens out the difference. Blocks hold about
+    source goes to the side that the others can make up for, or else the nearer one, and ``settled``
+    evens out the difference. Blocks hold about
     ``block`` documents, however large the source.
     """
     largest = due.groupBy("source").count().agg(F.max("count")).first()[0] or 1
@@ -98,34 +99,70 @@ def rounded(due: DataFrame, block: int = 256, seed: int = 0) -> DataFrame:
             "rounding")
         results.append(met.select("source", F.inline("met.done")))
         level = met.select("source", "met.open", "place")
-    up = (F.col("open.mass") * 2 >= F.col("open.size")).cast("int")
-    decided = level.select("source", "open.doc_id", "open.size", up.alias("extra"))
-    for result in results:
+    decided = results[0]
+    for result in results[1:]:
         decided = decided.unionByName(result)
-    return settled(decided, level.select("source", (F.col("open.mass") - up * F.col("open.size")).alias("due")), seed)
+    others = decided.groupBy(F.col("source").alias("from")).agg(*[
+        F.sum(F.when(F.col("extra") == extra, F.col("size")).otherwise(0)).alias(name) for extra, name in ((0, "free"), (1, "used"))])
+    over = F.col("open.size") - F.col("open.mass")
+    miss = lambda words, others: F.struct(F.greatest(words - F.coalesce(others, F.lit(0)), F.lit(0.0)), words)
+    last = staged(level.join(others, F.col("source").eqNullSafe(F.col("from")), "left").select(
+        "source", "open", (miss(over, F.col("used")) <= miss(F.col("open.mass"), F.col("free"))).cast("int").alias("extra")), "last")
+    return settled(decided.unionByName(last.select("source", "open.doc_id", "open.size", "extra")),
+                   last.select("source", (F.col("open.mass") - F.col("extra") * F.col("open.size")).alias("due")), seed)
 
 
-def settled(decided: DataFrame, due: DataFrame, seed: int, choices: int = 64) -> DataFrame:
-    """Give or take back the extra copy of a few documents, so that each source gets its total.
+def _picked(left: Column, groups: Column) -> Column:
+    """What to change to use up ``left`` words: ``left`` after that, and ``changes``.
 
-    ``due`` has the words that each ``source`` lacks, negative if it has too many. Documents that
-    could change are looked up by size, ``choices`` for each power of two, and taken from the
-    longest down while they fit. Rows that repeat a doc_id change together.
+    Whole groups are taken from the largest down while they fit, then the shortest documents of
+    the other groups. A change without doc_id stands for the whole group.
+    """
+    change = "array<struct<cell: bigint, only: bigint>>"
+    start = F.struct(left.alias("left"), F.array().cast(change).alias("changes"),
+                     F.array().cast("array<struct<size: bigint, doc_id: bigint, cell: bigint>>").alias("others"))
+
+    def take(done: Column, size: Column, cell: Column, only: Column, others: Column) -> Column:
+        return F.struct((done["left"] - size).alias("left"), F.array_append(done["changes"], F.struct(
+            cell.alias("cell"), only.cast("long").alias("only"))).alias("changes"), others.alias("others"))
+
+    by_group = F.aggregate(F.sort_array(groups, asc=False), start, lambda done, x: F.when(
+        x["size"] <= done["left"], take(done, x["size"], x["cell"], F.lit(None), done["others"])).otherwise(F.struct(
+            done["left"].alias("left"), done["changes"].alias("changes"), F.array_append(done["others"], F.struct(
+                x["least"]["size"].alias("size"), x["least"]["doc_id"].alias("doc_id"), x["cell"].alias("cell"))).alias("others"))))
+    return F.aggregate(F.array(by_group), start, lambda _, first: F.aggregate(
+        F.sort_array(first["others"], asc=False), first, lambda done, x: F.when(
+            x["size"] <= done["left"], take(done, x["size"], x["cell"], x["doc_id"], done["others"])).otherwise(done)))
+
+
+def settled(decided: DataFrame, due: DataFrame, seed: int, choices: int = 8) -> DataFrame:
+    """Give or take back the extra copy of some documents, so that each source gets its total.
+
+    ``due`` has the words that each ``source`` lacks, negative if it has too many. This goes on
+    until no document that could change is as short as what is left. Documents are grouped by
+    size and at random, each group half as likely as the one before, so that few groups hold all
+    documents and their sums add up to any total. Rows that repeat a doc_id change together.
     """
-    offered = (decided.where("doc_id IS NOT NULL")
-               .groupBy("source", "extra", F.floor(F.log2("size")).alias("scale"),
-                        F.pmod(F.xxhash64("doc_id", F.lit(seed + 1)), F.lit(choices)).alias("choice"))
-               .agg(F.min(F.struct("size", "doc_id")).alias("doc"))
-               .groupBy("source", "extra").agg(F.sort_array(F.collect_list("doc"), asc=False).alias("docs")))
     lacking = due.select(F.col("source").alias("short"), F.abs("due").alias("left"), (F.col("due") < 0).cast("int").alias("from"))
-    start = F.struct(F.col("left"), F.array().cast("array<struct<size: bigint, doc_id: bigint>>").alias("docs"))
-    changed = F.aggregate("docs", start, lambda done, doc: F.when(doc["size"] <= done["left"], F.struct(
-        (done["left"] - doc["size"]).alias("left"), F.array_append(done["docs"], doc).alias("docs"))).otherwise(done))
-    changes = staged(offered.join(lacking, F.col("source").eqNullSafe(F.col("short")) & (F.col("extra") == F.col("from")))
-                     .select(F.inline(changed["docs"])).select("doc_id", F.lit(1).alias("change")), "changes")
-    return (decided.join(broadcast_if_small(changes, 1_000_000), "doc_id", "left")
-            .select("source", "doc_id", "size", F.when(F.col("change") == 1, 1 - F.col("extra"))
-                    .otherwise(F.col("extra")).alias("extra")))
+    while True:
+        seed += 1
+        rarity = F.floor(-F.log2(1 - _draw(F.col("doc_id"), seed=seed)))
+        cell = (F.floor(F.log2("size")) * 64 + rarity) * choices + F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(choices))
+        could = F.col("doc_id").isNotNull() & (F.col("extra") == F.col("from")) & (F.col("size") <= F.col("left"))
+        marked = staged(decided.join(broadcast_if_small(lacking, 100_000), F.col("source").eqNullSafe(F.col("short")), "left")
+                        .select("source", "doc_id", "size", "extra", "left", "from", F.when(could, cell).alias("cell")), "marked")
+        groups = (marked.where("cell IS NOT NULL").groupBy("source", "left", "from", "cell")
+                  .agg(F.sum("size").alias("size"), F.min(F.struct("size", "doc_id")).alias("least"))
+                  .groupBy("source", "left", "from").agg(F.collect_list(F.struct("size", "cell", "least")).alias("groups")))
+        picked = staged(groups.select(F.col("source").alias("short"), "from", _picked(F.col("left"), F.col("groups")).alias("picked")), "picked")
+        if picked.isEmpty():
+            return marked.select("source", "doc_id", "size", "extra")
+        changes = picked.select("short", F.inline("picked.changes").alias("in_cell", "only"))
+        same = F.col("source").eqNullSafe(F.col("short")) & (F.col("cell") == F.col("in_cell"))
+        changed = F.col("in_cell").isNotNull() & (F.col("only").isNull() | (F.col("only") == F.col("doc_id")))
+        decided = (marked.join(broadcast_if_small(changes, 1_000_000), same, "left")
+                   .select("source", "doc_id", "size", F.when(changed, 1 - F.col("extra")).otherwise(F.col("extra")).alias("extra")))
+        lacking = picked.select("short", "picked.left", "from")
 
 
 def mix(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), most_copies: int = 3, seed: int = 0) -> DataFrame:
