@@ -3,7 +3,11 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,6 +39,19 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), SPACE_RUN), "")
 
 
+def arrow_slices(batches: Iterator[pa.RecordBatch], column: str, most_bytes: int) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` in order, cut so that ``column`` has few bytes in a slice.
+
+    A slice exceeds ``most_bytes`` by less than one value, so memory is bounded by the longest.
+    """
+    for batch in batches:
+        sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+        past = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // most_bytes)) + 1
+        for start, end in zip([0, *past.tolist()], [*past.tolist(), batch.num_rows]):
+            if end > start:
+                yield batch.slice(start, end - start)
+
+
 def merged_runs(starts: str, width: int) -> Column:
     """Runs of ``width`` from each of the sorted ``starts``, merged where they touch or overlap.
 
