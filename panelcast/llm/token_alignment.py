@@ -16,7 +16,6 @@ import os
 import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -32,8 +31,10 @@ from panelcast.llm.perfect_hash import PerfectHash, dense_counts
 #: be aligned in units that begin there.
 UNIT = re.compile(r"\s*\S+(?:[^\S \n]\s*\S*)*|\s+")
 #: Characters of the distinct units that a worker remembers, and bytes of text it aligns at once.
-KEPT_CHARS = 2_000_000
+KEPT_CHARS = 4_000_000
 BYTES_AT_ONCE = 2_000_000
+#: New units that are encoded together.
+UNITS_AT_ONCE = 10_000
 #: Bits of a pair's key that hold the second id.
 ID_BITS = 32
 
@@ -76,6 +77,9 @@ class Aligner:
         self.second = SentencePieceProcessor(model_proto=piece_model)
         self.spelled = _byte_level_spelling(self.first), _piece_spelling(self.second)
         self.lengths = [np.fromiter(map(len, x), np.int64) for x in self.spelled]
+        # Ids as they are written inside a group, and at the end of its part of either coding.
+        self.names = [np.array([[f"{i}{x}" for i in range(len(spelled))] for x in marks], object)
+                      for spelled, marks in zip(self.spelled, (",|", ",;"))]
         self.start()
 
     def start(self, score: Score = lambda pairs: np.zeros((len(pairs), 0), np.int64)) -> Aligner:
@@ -92,40 +96,64 @@ class Aligner:
         self.pairs = np.zeros(0, np.int64)
         self.sums = np.zeros((0, 3 + self.score(self.pairs).shape[1]), np.int64)
 
-    def _encode(self, units: list[str]) -> tuple[list[list[int]], list[list[int]]]:
-        """The ids of each unit as they are inside a text; a letter before it stands for what precedes."""
-        return ([x.ids for x in self.first.encode_batch_fast(units, add_special_tokens=False)],
-                [x[1:] for x in self.second.encode(["a" + unit for unit in units], num_threads=1)])
+    def _encode(self, text: str) -> tuple[np.ndarray, np.ndarray] | None:
+        """The ids of either tokenizer inside a text; None if one of them changes its bytes.
+
+        The letter that is put first, and its piece taken off again, stands for what precedes.
+        """
+        ids = (self.first.encode_batch_fast([text], add_special_tokens=False)[0].ids,
+               self.second.encode("a" + text, num_threads=1)[1:])
+        written = text.encode()
+        if any(b"".join(map(spelled.__getitem__, x)) != written for spelled, x in zip(self.spelled, ids)):
+            return None
+        return np.array(ids[0], np.int64), np.array(ids[1], np.int64)
 
     def _learn(self, units: list[str]) -> None:
-        encoded = self._encode(units)
-        same = [all(b"".join([spelled[i] for i in ids]) == unit.encode() for spelled, ids in zip(self.spelled, both))
-                for unit, *both in zip(units, *encoded)]
-        sizes = [np.array([len(x) if ok else 0 for x, ok in zip(ids, same)], np.int64) for ids in encoded]
-        flat = [np.fromiter(chain.from_iterable(x for x, ok in zip(ids, same) if ok), np.int64) for ids in encoded]
-        ends = [np.cumsum(lengths[ids]) for lengths, ids in zip(self.lengths, flat)]
-        shared, *at = np.intersect1d(*ends, assume_unique=True, return_indices=True)
-        pairs = flat[0][at[0]] << ID_BITS | flat[1][at[1]]
-        names = [list(map(str, ids.tolist())) for ids in flat]
-        cuts = [[0, *(x + 1).tolist()] for x in at]
-        groups = [",".join(names[0][a:b]) + "|" + ",".join(names[1][c:d])
-                  for a, b, c, d in zip(cuts[0], cuts[0][1:], cuts[1], cuts[1][1:])]
-        past = np.searchsorted(at[0], np.cumsum(sizes[0]))
-        starts = np.concatenate([[0], past[:-1]])
+        """Align new units, joined to one text; one by one if that would change them."""
+        ids = self._encode("".join(units)) if len(units) == 1 or not any(x[-1].isspace() for x in units) else None
+        if ids is None and len(units) > 1:
+            odd = [x for x in units if x[-1].isspace() or "▁" in x]
+            plain = [x for x in units if not (x[-1].isspace() or "▁" in x)]
+            for part in [plain] * bool(plain and odd) + [[x] for x in (odd or plain)]:
+                self._learn(part)
+            return
+        changed, ids = ids is None, ids or (np.zeros(0, np.int64), np.zeros(0, np.int64))
+        ends = [np.cumsum(lengths[x]) for lengths, x in zip(self.lengths, ids)]
+        shared, *last = np.intersect1d(*ends, assume_unique=True, return_indices=True)
+        unit_ends = np.cumsum([0] + [0 if changed else len(x.encode()) for x in units])
+        sizes = [np.diff(np.searchsorted(x, unit_ends, "right")) for x in (*ends, shared)]
+        pairs = ids[0][last[0]] << ID_BITS | ids[1][last[1]]
         scores = np.concatenate([np.zeros((1, self.sums.shape[1] - 3), np.int64), np.cumsum(self.score(pairs), 0)])
+        past = np.cumsum(sizes[2])
         self.known |= zip(units, range(len(self.known), len(self.known) + len(units)))
         self.chars += sum(map(len, units))
-        self.groups += [";".join(groups[a:b]) for a, b in zip(starts.tolist(), past.tolist())]
-        self.changed = np.append(self.changed, ~np.array(same, bool))
+        self.groups += self._groups(ids, last, past)
+        self.changed = np.append(self.changed, np.full(len(units), changed))
         self.pairs = np.append(self.pairs, pairs)
-        self.sums = np.concatenate([self.sums, np.column_stack([*sizes, past - starts, scores[past] - scores[starts]])])
+        self.sums = np.concatenate([self.sums, np.column_stack([*sizes, scores[past] - scores[past - sizes[2]]])])
+
+    def _groups(self, ids: tuple[np.ndarray, ...], last: list[np.ndarray], past: np.ndarray) -> list[str]:
+        """The groups of each unit, written out; ``last`` has the last id of every group in either coding."""
+        written = np.empty(len(ids[0]) + len(ids[1]), object)
+        sizes = [np.diff(x, prepend=-1) for x in last]
+        before = np.repeat(last[1] + 1 - sizes[1], sizes[0]), np.repeat(last[0] + 1, sizes[1])
+        for names, found, ends, shift in zip(self.names, ids, last, before):
+            here = names[0][found]
+            here[ends] = names[1][found[ends]]
+            written[np.arange(len(found)) + shift] = here
+        lengths = np.cumsum([0, *map(len, written)])
+        cuts = lengths[np.concatenate([[0], (last[0] + last[1] + 2)])[np.concatenate([[0], past])]].tolist()
+        whole = "".join(written)
+        return [whole[a:b - 1] for a, b in zip(cuts, cuts[1:])]
 
     def units(self, texts: list[str | None]) -> list[np.ndarray]:
         """The number of every unit of each text; none for a text without tokens."""
         split = [UNIT.findall(" " + text) if text else [] for text in texts]
         if self.chars > KEPT_CHARS:
             self.forget()
-        self._learn(list(dict.fromkeys(x for x in chain.from_iterable(split) if x not in self.known)))
+        new = list(set().union(*split).difference(self.known))
+        for i in range(0, len(new), UNITS_AT_ONCE):
+            self._learn(new[i:i + UNITS_AT_ONCE])
         numbers = [np.fromiter(map(self.known.__getitem__, x), np.int64, len(x)) for x in split]
         return [x[:0] if self.changed[x].any() else x for x in numbers]
 
