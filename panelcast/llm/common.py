@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator
 
@@ -15,6 +16,9 @@ from panelcast.session import job_folder
 
 #: Between words: a space or one of the ASCII control characters from tab to carriage return.
 SPACE_RUN = r"[\x20\x09-\x0D]+"
+#: Parts of a text that begin at a space or line break after a visible character. No token of the
+#: usual vocabularies spans such a place, so each part has the same ids wherever it stands.
+UNIT = re.compile(r"\s*\S+(?:[^\S \n]\s*\S*)*|\s+")
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

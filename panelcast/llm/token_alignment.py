@@ -13,7 +13,6 @@ one, so there can be no more pairs than bytes in both vocabularies: the index al
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
@@ -24,12 +23,9 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from panelcast.llm.common import arrow_slices, read_table, staged
+from panelcast.llm.common import UNIT, arrow_slices, read_table, staged
 from panelcast.llm.perfect_hash import PerfectHash, dense_counts
 
-#: Neither tokenizer joins a visible character to a space or line break after it, so a text can
-#: be aligned in units that begin there.
-UNIT = re.compile(r"\s*\S+(?:[^\S \n]\s*\S*)*|\s+")
 #: Characters of the distinct units that a worker remembers, and bytes of text it aligns at once.
 KEPT_CHARS = 4_000_000
 BYTES_AT_ONCE = 2_000_000

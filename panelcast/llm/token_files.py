@@ -11,115 +11,119 @@ from __future__ import annotations
 import os
 import uuid
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from panelcast.llm.common import read_table, staged
+from panelcast.llm.common import UNIT, arrow_slices, read_table, staged
 from panelcast.session import job_folder
 
-#: A space that doesn't simply lead a word; such texts are encoded whole.
-LOOSE_SPACE = r" ([\x00-\x20\x{85}\pZ]|$)"
-#: Words whose ids a worker keeps; the commonest words come early. Later ones are encoded anew.
-KEPT_WORDS = 500_000
-WORDS_AT_ONCE = 250_000
-#: Texts that are split into words together.
-TEXTS_AT_ONCE = 2_500
+#: Distinct units of text whose ids a worker keeps, and bytes of text it encodes at once.
+KEPT_UNITS = 400_000
+#: New units that are encoded as one text; short texts are quicker than one long one.
+UNITS_AT_ONCE = 200
+BYTES_AT_ONCE = 2_000_000
+#: Documents that are packed together.
+ROWS_AT_ONCE = 1_000
 #: For every control byte, the byte lengths of its four values.
 LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3).astype(np.uint8) + 1
 #: Bits of a value by its byte length.
 MASKS = np.array([0, 0xFF, 0xFFFF, 0xFFFFFF, 0xFFFFFFFF], np.uint32)
 
 
-class WordEncoder:
-    """Encodes texts with a byte-level BPE tokenizer, each distinct word once.
+class Numbered(dict):
+    """Numbers its keys in the order in which they are first looked up."""
 
-    Such a tokenizer always starts a new piece at a space before a visible character, so the
-    ids of a text are those of its words, each with its leading space.
+    def __missing__(self, key: str) -> int:
+        self[key] = number = len(self)
+        return number
+
+
+class UnitEncoder:
+    """Encodes texts with a byte-level BPE tokenizer, each distinct unit once.
+
+    Common units come early, so the first ones are kept and later ones forgotten after use.
     """
 
     def __init__(self, tokenizer_json: str) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         vocabulary = self.tokenizer.get_vocab()
-        self.opens = np.zeros(max(vocabulary.values()) + 1, bool)
-        self.opens[[i for token, i in vocabulary.items() if token.startswith("Ġ")]] = True
-        self.known: dict[str, bytes] = {}
-
-    def whole(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, np.uint32).tobytes() for x in found]
-
-    def _spaced(self, words: list[str]) -> list[bytes]:
-        """Ids of each word after a space."""
-        missing = [w for w in words if w not in self.known]
-        new = {}
-        if missing:
-            ids = self.whole([" " + " ".join(missing)])[0]
-            cuts = (4 * np.flatnonzero(self.opens[np.frombuffer(ids, np.uint32)])).tolist()
-            new = {w: ids[a:b] for w, a, b in zip(missing, cuts, [*cuts[1:], len(ids)])}
-            if len(self.known) + len(new) <= KEPT_WORDS:
-                self.known |= new
-                new = {}
-        return [new[w] if w in new else self.known[w] for w in words]
-
-    def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
-        """The ids of each text, in order; null counts as empty."""
-        texts = pc.fill_null(texts, "")
-        loose = pc.match_substring_regex(texts, LOOSE_SPACE).to_numpy(zero_copy_only=False)
-        split = pc.split_pattern(pc.if_else(pa.array(loose), "", texts), " ")
-        bounds = split.offsets.to_numpy()
-        words = split.values.dictionary_encode()
-        at = words.indices.to_numpy().copy()
-        firsts = split.values.take(pa.array(bounds[:-1])).to_pylist()
-        at[bounds[:-1]] = len(words.dictionary) + np.arange(len(texts))
-        used = np.bincount(at, minlength=len(words.dictionary))[:len(words.dictionary)] > 0
-        spaced = np.full(len(used), b"", object)
-        spaced[used] = self._spaced(words.dictionary.filter(pa.array(used)).to_pylist())
-        codes = [*spaced, *self.whole(firsts)]
-        lengths = np.fromiter(map(len, codes), np.int64, len(codes)) // 4
-        starts = np.cumsum(lengths) - lengths
-        pool = np.frombuffer(b"".join(codes), np.uint32)
-        doc = 0
-        while doc < len(texts):
-            last = max(doc + 1, int(np.searchsorted(bounds, bounds[doc] + WORDS_AT_ONCE, "right")) - 1)
-            part = at[bounds[doc]:bounds[last]]
-            ends = np.cumsum(lengths[part])
-            ids = pool[np.repeat(starts[part] - ends + lengths[part], lengths[part]) + np.arange(ends[-1])]
-            cuts = np.concatenate([[0], ends])[bounds[doc:last + 1] - bounds[doc]]
-            for i, a, b in zip(range(doc, last), cuts, cuts[1:]):
-                yield np.frombuffer(self.whole([texts[i].as_py()])[0], np.uint32) if loose[i] else ids[a:b]
-            doc = last
+        # A character of a byte-level token stands for one byte; added tokens are written as they are.
+        self.lengths = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self.lengths[list(vocabulary.values())] = [len(token) for token in vocabulary]
+        self.known = Numbered()
+        self.ids = np.zeros(0, np.uint32)
+        self.ends = np.zeros(1, np.int64)
+
+    def _learn(self, units: list[str]) -> None:
+        """Encode new units: those that go on after a word as one text, the others each alone."""
+        alone = [i for i, x in enumerate(units) if not x[0].isspace() or x[-1].isspace()]
+        apart = [units[i] for i in alone]
+        for i in alone:
+            units[i] = ""
+        joined = ["".join(units[i:i + UNITS_AT_ONCE]) for i in range(0, len(units), UNITS_AT_ONCE)]
+        found = [np.array(x.ids, np.uint32)
+                 for x in self.tokenizer.encode_batch_fast(joined + apart, add_special_tokens=False)]
+        whole, others = np.concatenate(found[:len(joined)]), found[len(joined):]
+        ends = np.searchsorted(np.cumsum(self.lengths[whole]), np.cumsum([len(x.encode()) for x in units]), "right")
+        places = np.repeat(ends[alone], [len(x) for x in others])
+        sizes = np.diff(ends, prepend=0)
+        sizes[alone] = [len(x) for x in others]
+        self.ids = np.concatenate([self.ids, np.insert(whole, places, np.concatenate([whole[:0], *others]))])
+        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes)])
+
+    def encode(self, texts: list[str | None]) -> list[np.ndarray]:
+        """The ids of each text; null counts as empty."""
+        before = len(self.known)
+        split = [UNIT.findall(text or "") for text in texts]
+        numbers = [np.fromiter(map(self.known.__getitem__, units), np.int64, len(units)) for units in split]
+        new = list(islice(reversed(self.known), len(self.known) - before))[::-1]
+        if new:
+            self._learn(new.copy())
+        found = [self._ids(x) for x in numbers]
+        if len(self.known) > KEPT_UNITS:
+            for unit in new:
+                del self.known[unit]
+            self.ends = self.ends[:before + 1]
+            self.ids = self.ids[:self.ends[-1]]
+        return found
+
+    def _ids(self, units: np.ndarray) -> np.ndarray:
+        starts = self.ends[units]
+        sizes = self.ends[units + 1] - starts
+        past = np.cumsum(sizes)
+        return self.ids[np.repeat(starts - past + sizes, sizes) + np.arange(past[-1] if len(past) else 0)]
 
 
 @lru_cache(maxsize=1)
-def _encoder(tokenizer_json: str) -> WordEncoder:
+def _encoder(tokenizer_json: str) -> UnitEncoder:
     """Kept while the Python worker lives."""
-    return WordEncoder(tokenizer_json)
+    return UnitEncoder(tokenizer_json)
 
 
 def encode_texts(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
     """doc_id, n_tokens and ``ids``, the token ids of the whole text as unsigned integers.
 
-    Ids take two little-endian bytes each, or four if the vocabulary needs them. ``end_id`` closes each document; null text counts as empty. ``tokenizer_file`` is a
-    byte-level BPE file of the tokenizers library, read where the job is started.
+    Ids take two little-endian bytes each, or four if the vocabulary needs them. ``end_id`` closes
+    each document; null text counts as empty. ``tokenizer_file`` is a byte-level BPE file of the tokenizers library, read where the job is started.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         tokenizer = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(tokenizer.value)
-        kind = np.dtype("<u2" if max(len(encoder.opens), end_id + 1) <= 1 << 16 else "<u4")
+        kind = np.dtype("<u2" if max(len(encoder.lengths), end_id + 1) <= 1 << 16 else "<u4")
         end = np.array([end_id], kind).tobytes()
-        for batch in (part for whole in batches for part in _slices(whole)):
-            ids = [x.astype(kind).tobytes() + end for x in encoder.encode(batch.column("text"))]
+        for batch in arrow_slices(batches, "text", BYTES_AT_ONCE):
+            ids = [x.astype(kind).tobytes() + end for x in encoder.encode(batch.column("text").to_pylist())]
             sizes = pa.array([len(x) // kind.itemsize for x in ids], pa.int64())
             yield pa.record_batch([batch.column("doc_id"), sizes, pa.array(ids, pa.binary())],
                                   ["doc_id", "n_tokens", "ids"])
@@ -128,29 +132,41 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame
             .mapInArrow(encode, "doc_id long, n_tokens long, ids binary"))
 
 
-def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    return (batch.slice(i, TEXTS_AT_ONCE) for i in range(0, batch.num_rows, TEXTS_AT_ONCE))
-
-
 def _values(ids: bytes, count: int) -> np.ndarray:
     return np.frombuffer(ids, f"<u{len(ids) // count}")
 
 
-def pack(values: np.ndarray) -> tuple[bytes, bytes]:
-    """Control and data bytes of unsigned 32-bit values."""
-    sizes = 1 + (values > 0xFF) + (values > 0xFFFF) + (values > 0xFFFFFF)
-    codes = np.zeros(-(-len(values) // 4) * 4, np.uint8)
-    codes[:len(values)] = sizes - 1
+def _cut(whole: bytes, sizes: np.ndarray) -> list[bytes]:
+    """Consecutive parts of ``whole`` of the given ``sizes``."""
+    ends = np.cumsum(sizes).tolist()
+    return [whole[a:b] for a, b in zip([0, *ends], ends)]
+
+
+def pack(values: np.ndarray, counts: np.ndarray) -> tuple[list[bytes], list[bytes]]:
+    """Control and data bytes of documents whose unsigned 32-bit values follow each other."""
+    sizes = 1 + (values > 0xFF).view(np.uint8) + (values > 0xFFFF) + (values > 0xFFFFFF)
+    groups = -(-counts // 4)
+    codes = np.zeros(4 * groups.sum(), np.uint8)
+    codes[_places(counts, groups)] = sizes - 1
     control = codes.reshape(-1, 4) @ np.array([1, 4, 16, 64], np.uint8)
-    as_bytes = values.astype("<u4").view(np.uint8).reshape(-1, 4)
-    return control.astype(np.uint8).tobytes(), as_bytes[np.arange(4) < sizes[:, None]].tobytes()
+    as_bytes = values.astype("<u4").view(np.uint8).reshape(-1, 4)[np.arange(4) < sizes[:, None]]
+    before = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
+    ends = np.cumsum(counts)
+    return _cut(control.tobytes(), groups), _cut(as_bytes.tobytes(), before[ends] - before[ends - counts])
+
+
+def _places(counts: np.ndarray, groups: np.ndarray) -> np.ndarray:
+    """Where the values of each document go if every document begins with a new control byte."""
+    shift = np.cumsum(4 * groups - counts) - (4 * groups - counts)
+    return np.arange(counts.sum()) + np.repeat(shift, counts)
 
 
-def unpack(control: bytes, data: bytes, count: int) -> np.ndarray:
-    """The ``count`` values that ``pack`` coded."""
-    sizes = LENGTHS[np.frombuffer(control, np.uint8)].ravel()[:count]
+def unpack(control: Iterable[bytes], data: Iterable[bytes], counts: np.ndarray) -> np.ndarray:
+    """The values that ``pack`` coded, ``counts`` of them for each document."""
+    sizes = LENGTHS[np.frombuffer(b"".join(control), np.uint8)].ravel()[_places(counts, -(-counts // 4))]
+    whole = b"".join([*data, bytes(3)])
     starts = np.cumsum(sizes, dtype=np.int64) - sizes
-    four_bytes = np.ndarray(len(data), "<u4", data + bytes(3), strides=(1,))
+    four_bytes = np.ndarray(len(whole) - 3, "<u4", whole, strides=(1,))
     return four_bytes[starts] & MASKS[sizes]
 
 
@@ -188,12 +204,12 @@ def write_token_files(encoded: DataFrame, path: str) -> None:
 
     def code(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         start = 0
-        for frame in frames:
+        for frame in (whole[i:i + ROWS_AT_ONCE] for whole in frames for i in range(0, len(whole), ROWS_AT_ONCE)):
             sizes = frame.n_tokens.to_numpy()
-            packed = [pack(shared.value[_values(*x)]) for x in zip(frame.ids, sizes)]
+            control, data = pack(shared.value[_values(b"".join(frame.ids), sizes.sum())], sizes)
             yield pd.DataFrame({"doc_id": frame.doc_id.astype("Int64"), "shard": frame.shard,
                                 "shard_start": start + np.cumsum(sizes) - sizes, "n_tokens": sizes,
-                                "control": [x for x, _ in packed], "data": [x for _, x in packed]})
+                                "control": control, "data": data})
             start += int(sizes.sum())
 
     (encoded.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
@@ -209,7 +225,11 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 
     @F.pandas_udf("binary")
     def decode(control: pd.Series, data: pd.Series, n_tokens: pd.Series) -> pd.Series:
-        return pd.Series([shared.value[unpack(*x)].tobytes() for x in zip(control, data, n_tokens)], dtype=object)
+        ids = []
+        for i in range(0, len(n_tokens), ROWS_AT_ONCE):
+            here, counts = slice(i, i + ROWS_AT_ONCE), n_tokens[i:i + ROWS_AT_ONCE].to_numpy()
+            ids += _cut(shared.value[unpack(control[here], data[here], counts)].tobytes(), 4 * counts)
+        return pd.Series(ids, dtype=object)
 
     before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     shards = (files.groupBy("shard").agg(F.sum("n_tokens").alias("size"))
