@@ -9,14 +9,17 @@ curves.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.operators.cleaning import current_sales
 from panelcast.operators.panel import fill_calendar, label_codes, mean_by_period, slice_time, split_at
+from panelcast.session import path_exists
 from panelcast.sources.tables import (
     read_ar_series, read_book_sales, read_holiday_events, read_promo_plan,
-    read_retail_monthly, read_store_sales, table_path,
+    read_retail_monthly, read_store_sales, read_stores, table_path,
 )
 
 RANGE_START = "2017-01-01"
@@ -30,28 +33,40 @@ SUPPLIES_FAMILY = "SCHOOL AND OFFICE SUPPLIES"
 HOLDOUT_ROWS = 30
 
 
+def _table(read: Callable[..., DataFrame], spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """The table ``name`` of a folder, from ``<name>.csv`` if the folder has no ``<name>.parquet``."""
+    path, text = table_path(tables_dir, name), table_path(tables_dir, name, "csv")
+    if not path_exists(spark, path) and path_exists(spark, text):
+        return read(spark, text, fmt="csv")
+    return read(spark, path)
+
+
 def feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_store_sales(spark, table_path(tables_dir, "store_sales"))
+    return _table(read_store_sales, spark, tables_dir, "store_sales")
 
 
 def plan(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_promo_plan(spark, table_path(tables_dir, "promo_plan"))
+    return _table(read_promo_plan, spark, tables_dir, "promo_plan")
 
 
 def events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_holiday_events(spark, table_path(tables_dir, "holiday_events"))
+    return _table(read_holiday_events, spark, tables_dir, "holiday_events")
+
+
+def stores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _table(read_stores, spark, tables_dir, "stores")
 
 
 def retail_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_retail_monthly(spark, table_path(tables_dir, "retail_monthly"))
+    return _table(read_retail_monthly, spark, tables_dir, "retail_monthly")
 
 
 def book_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_book_sales(spark, table_path(tables_dir, "book_sales"))
+    return _table(read_book_sales, spark, tables_dir, "book_sales")
 
 
 def ar_series(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_ar_series(spark, table_path(tables_dir, "ar_series"))
+    return _table(read_ar_series, spark, tables_dir, "ar_series")
 
 
 def current(spark: SparkSession, tables_dir: str) -> DataFrame:

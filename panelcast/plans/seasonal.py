@@ -8,6 +8,8 @@ events in the range, one 0/1 column per exact description.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,7 @@ from panelcast.operators.diagnostics import partial_autocorrelation as pacf_tabl
 from panelcast.operators.diagnostics import periodogram
 from panelcast.operators.linalg import dot_literal, least_squares_pooled
 from panelcast.operators.panel import split_last_n
+from panelcast.operators.series_fit import TOLERANCE, orthogonal_columns
 from panelcast.operators.windows import lag_of, lead_of, position
 from panelcast.plans import common as C
 
@@ -62,8 +65,9 @@ def collinear_term_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which seasonal terms (plus new_year) add rank to the 2017 average design, left to right."""
     rows = _average_in_range(spark, tables_dir).withColumn(
         "new_year", (F.dayofyear("date") == 1).cast("double"))
-    _, kept, _, _ = least_squares_pooled(rows, DESIGN_WITH_NEW_YEAR, "sales")
-    spark_rows = [(i + 1, term, bool(k)) for i, (term, k) in enumerate(zip(DESIGN_WITH_NEW_YEAR, kept))]
+    # One row per day of the range.
+    _, _, kept = orthogonal_columns(rows.select(*DESIGN_WITH_NEW_YEAR).toPandas().to_numpy(float))
+    spark_rows = [(i + 1, term, i in kept) for i, term in enumerate(DESIGN_WITH_NEW_YEAR)]
     report = spark.createDataFrame(spark_rows, "position int, term string, kept boolean")
     return report
 
@@ -169,6 +173,48 @@ def supplies_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
                         clip_lower(dot_literal(beta[:, 0], feats)).alias("prediction"))
 
 
+LAG_PROMO_FEATURES = ["deseason_lag_1", "promo_lag_1", "onpromotion", "promo_lead_1"]
+#: A deseasonalised value below this share of the largest sales is rounding error.
+ROUNDING = 1e-9
+
+
+def lag_promo_forecast(family: pd.DataFrame) -> pd.DataFrame:
+    """One family's one-day-ahead forecast, from its 2017 rows with the seasonal terms.
+
+    The least-squares solution of least length is taken where several fit equally well, as when a
+    family has no promotions. 30 kept rows or fewer leave nothing to train on: all are held out,
+    without prediction.
+    """
+    rows = family.sort_values("date", ignore_index=True)
+    q, _, _ = orthogonal_columns(rows[DESIGN_WITH_NEW_YEAR].to_numpy(float))
+    sales = rows["sales"].to_numpy(float)
+    rest = sales - q @ (q.T @ sales)
+    rest[abs(rest) <= ROUNDING * sales.max()] = 0
+    promo = rows["onpromotion"].astype(float)
+    rows = rows.assign(deseason_lag_1=pd.Series(rest).shift(1), promo_lag_1=promo.shift(1), onpromotion=promo,
+                       promo_lead_1=promo.shift(-1)).dropna(subset=LAG_PROMO_FEATURES)
+    n_train = max(len(rows) - C.HOLDOUT_ROWS, 0)
+    out = rows[["family", "date", "sales"]].assign(split=np.where(np.arange(len(rows)) < n_train, "train", "valid"))
+    x = rows[LAG_PROMO_FEATURES].to_numpy(float)
+    if not n_train:
+        return out.assign(prediction=None, split_rmsle=None)
+    coef = np.linalg.lstsq(x[:n_train], out["sales"].to_numpy()[:n_train], rcond=TOLERANCE)[0]
+    out["prediction"] = np.maximum(x @ coef, 0)
+    squares = (np.log1p(out["prediction"]) - np.log1p(out["sales"])) ** 2
+    out["split_rmsle"] = np.sqrt(squares.groupby(out["split"]).transform("mean"))
+    return out
+
+
+def family_lag_promo_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every family's sales a day ahead from its deseasonalised lag and promotions, with a 30-day holdout.
+
+    A family's rows, one a day, are fitted in one task by themselves.
+    """
+    rows = _family_in_range(spark, tables_dir, new_year=True)
+    return rows.groupBy("family").applyInPandas(
+        lag_promo_forecast, "family string, date date, split string, sales double, prediction double, split_rmsle double")
+
+
 def supplies_lag_promo_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """School and office supplies: one-day-ahead forecast with a 30-day holdout."""
     return supplies_forecast(spark, tables_dir)

@@ -14,10 +14,13 @@ from pyspark.sql import functions as F
 
 from panelcast.functions.calendar import SEASONAL_TERMS
 from panelcast.functions.numeric import clip_lower, rmsle
-from panelcast.operators.design import project, with_seasonal_design
+from panelcast.operators.cleaning import valid_rows
+from panelcast.operators.design import with_seasonal_design
 from panelcast.operators.level import log_level_forecast, promotion_lift, series_levels
 from panelcast.operators.multistep import lag_names, multistep_frame, step_names
+from panelcast.operators.panel import fill_calendar
 from panelcast.operators.regression import dependence_label, pair_correlation
+from panelcast.operators.series_fit import design, fit_series, gathered
 from panelcast.operators.trees import fit_regressor
 from panelcast.operators.windows import lag_of, lead_of, position, rolling
 from panelcast.plans import common as C
@@ -64,9 +67,82 @@ def store_family_trend_forecast(spark: SparkSession, tables_dir: str) -> DataFra
 
 def store_family_seasonal_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Seasonal trend fit and residual for every store and family series over 2017."""
-    rows = with_seasonal_design(_ranged(spark, tables_dir))
-    fitted = project(rows, KEY, SEASONAL_TERMS, "sales")
-    return fitted.select(*KEY, "date", "sales", "fitted", (F.col("sales") - F.col("fitted")).alias("residual"))
+    series = gathered(with_seasonal_design(_ranged(spark, tables_dir)), KEY, "date", ["sales", *SEASONAL_TERMS])
+    fits = fit_series(series.select(*KEY, "date", "sales", design(SEASONAL_TERMS).alias("x")), "sales", "x")
+    return (fits.select(*KEY, F.inline(F.arrays_zip("date", "sales", "fitted")))
+            .withColumn("residual", F.col("sales") - F.col("fitted")))
+
+
+def store_events(events: DataFrame, stores: DataFrame) -> DataFrame:
+    """store_nbr, ``description`` and ``date`` of the events that a store keeps.
+
+    Those are the national ones, those of its province and those of its city, compared exactly.
+    """
+    ev = events.select("locale", "locale_name", "description", "date").distinct()
+    place = F.when(F.col("locale") == "Regional", F.col("state")).when(F.col("locale") == "Local", F.col("city"))
+    here = (F.col("locale") == "National") | (F.col("locale_name") == place)
+    return stores.join(F.broadcast(ev), here).select("store_nbr", "description", "date").distinct()
+
+
+def store_family_holiday_effects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much each national, regional and local holiday moved the 2017 sales of every store and family.
+
+    Every series has its own design: the seasonal terms, then an indicator for each event name of
+    its store. The effect is null where that adds no rank, as when another name has the same days.
+    """
+    series = gathered(with_seasonal_design(_ranged(spark, tables_dir)), KEY, "date", ["sales", *SEASONAL_TERMS])
+    sites = series.select("store_nbr").distinct().join(C.stores(spark, tables_dir), "store_nbr", "left")
+    days = (store_events(C.in_range(C.events(spark, tables_dir)), sites)
+            .groupBy("store_nbr", "description").agg(F.collect_set("date").alias("dates"))
+            .groupBy("store_nbr").agg(F.array_sort(F.collect_list(F.struct("description", "dates"))).alias("events")))
+    indicators = F.transform("events", lambda event: F.transform(
+        "date", lambda day: F.array_contains(event["dates"], day).cast("double")))
+    rows = (series.join(days, "store_nbr").withColumn("indicators", indicators)
+            .select(*KEY, "sales", F.col("events.description").alias("description"),
+                    F.transform("indicators", lambda x: F.aggregate(x, F.lit(0.0), lambda a, b: a + b).cast("long"))
+                    .alias("n_days"), F.concat(design(SEASONAL_TERMS), F.flatten("indicators")).alias("x")))
+    effect = F.slice("coef", len(SEASONAL_TERMS) + 1, F.size("description")).alias("effect")
+    return (fit_series(rows, "sales", "x").select(*KEY, "description", "n_days", effect)
+            .select(*KEY, F.inline(F.arrays_zip("description", "n_days", "effect"))))
+
+
+#: Days before a forecast that its recent-sales features cover, and the hour at which it is made.
+RECENT_DAYS = 7
+FORECAST_HOUR = 12
+
+
+def known_sales(feed: DataFrame) -> DataFrame:
+    """The current sales of every store, family and day, and what was known of them on the days after.
+
+    ``known_1`` to ``known_7`` are the sales of the latest valid record that had arrived by the
+    forecast time that many days later; null if none had. All are maxima over records, so copies
+    and old versions collapse before the shuffle.
+    """
+    record = F.struct("ingested_at", "id", "sales")
+    known = []
+    for k in range(1, RECENT_DAYS + 1):
+        made = F.date_add("date", k).cast("timestamp_ntz") + F.expr(f"INTERVAL {FORECAST_HOUR} HOURS")
+        known.append(F.max(F.when(F.col("ingested_at") < made, record))["sales"].alias(f"known_{k}"))
+    return valid_rows(feed).groupBy(*KEY, "date").agg(F.max(record)["sales"].alias("sales"), *known)
+
+
+def point_in_time_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recent sales of every series and day as known when it was forecast, beside the final figures.
+
+    Records that arrived after noon of the day change none of the known features, so a model
+    trained on them sees what it will see in use.
+    """
+    names = [f"known_{k}" for k in range(1, RECENT_DAYS + 1)]
+    days = known_sales(C.feed(spark, tables_dir)).fillna(0.0, names)
+    panel = fill_calendar(days, KEY, "date", dict.fromkeys(["sales", *names], 0.0))
+    series = Window.partitionBy(*KEY).orderBy("date")
+    before = [(F.lag(name, k).over(series), F.lag("sales", k).over(series)) for k, name in enumerate(names, 1)]
+    whole = before[-1][0].isNotNull()
+    return panel.select(
+        *KEY, "date", F.when(whole, before[0][0]).alias("known_lag_1"),
+        (sum(known for known, _ in before) / RECENT_DAYS).alias("known_mean_7"),
+        (sum(final for _, final in before) / RECENT_DAYS).alias("final_mean_7"),
+        sum((known != final).cast("int") for known, final in before).alias("n_changed"))
 
 
 def store_family_rolling_features(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -231,3 +307,53 @@ def promotion_lift_by_family(spark: SparkSession, tables_dir: str) -> DataFrame:
     history = C.daily_panel_in_range(spark, tables_dir)
     lift = promotion_lift(history, KEY, "family", C.RANGE_END, LIFT_WINDOW_DAYS)
     return lift.select("family", "n_promoted", "n_other", "promoted_effect", "other_effect", "lift")
+
+
+def plan_promotion_uplift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales that the promotion plan is expected to add, per family and day.
+
+    The submission's model forecasts every plan row as planned and without its promotion; both
+    use the same level, so rows without promotion add nothing.
+    """
+    levels = C.publish(spark, series_levels(C.current(spark, tables_dir), KEY, C.RANGE_END), "uplift_levels")
+    planned = C.plan(spark, tables_dir).select(*KEY, "date", "onpromotion")
+    both = log_level_forecast(levels, planned, KEY, "family", out="planned")
+    both = log_level_forecast(levels, both.withColumn("none", F.lit(0)), KEY, "family", promo="none", out="unpromoted")
+    promoted = F.coalesce(F.col("onpromotion"), F.lit(0)) != 0
+    return (both.groupBy("family", "date")
+            .agg(F.count(F.lit(1)).alias("n_rows"), F.count_if(promoted).alias("n_promoted"),
+                 F.sum("planned").alias("planned"), F.sum("unpromoted").alias("unpromoted"),
+                 F.sum(F.col("planned") - F.col("unpromoted")).alias("uplift")))
+
+
+#: Days between a day and the one it is compared with: the same weekday a year before.
+YEAR_OF_WEEKS = 364
+
+
+def comparable_store_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales growth over the year before per month, province and family, apart from that by new stores.
+
+    A store is comparable on a day if it also sold anything on the same weekday a year before;
+    other stores' sales are given beside.
+    """
+    days = F.to_date(F.lit(C.RANGE_START)), F.to_date(F.lit(C.RANGE_END))
+    now = C.current(spark, tables_dir).select(*KEY, "date", "sales")
+    sides = now.select("store_nbr", "family", "sales", F.inline(F.array(
+        F.struct(F.col("date").alias("day"), F.lit(True).alias("later")),
+        F.struct(F.date_add("date", YEAR_OF_WEEKS).alias("day"), F.lit(False).alias("later"))))).where(
+            F.col("day").between(*days))
+    # One row per store, day and family, so whether a store is comparable needs a small window only.
+    sold = sides.groupBy("store_nbr", "day", "family").agg(
+        F.coalesce(F.sum(F.when(F.col("later"), F.col("sales"))), F.lit(0.0)).alias("after"),
+        F.coalesce(F.sum(F.when(~F.col("later"), F.col("sales"))), F.lit(0.0)).alias("before"),
+        F.max("later").alias("has_after"), F.max(~F.col("later")).alias("has_before"))
+    store_day = Window.partitionBy("store_nbr", "day")
+    known = sold.withColumn("comparable", F.max("has_after").over(store_day) & F.max("has_before").over(store_day))
+    places = C.stores(spark, tables_dir).select("store_nbr", "state")
+    sums = [F.coalesce(F.sum(F.when(F.col("comparable") == same, F.col(side))), F.lit(0.0)).alias(name)
+            for name, side, same in (("sales", "after", True), ("sales_before", "before", True),
+                                     ("other_sales", "after", False), ("other_before", "before", False))]
+    return (known.groupBy("store_nbr", F.trunc("day", "month").alias("month"), "family").agg(*sums)
+            .join(places, "store_nbr", "left").groupBy("month", "state", "family")
+            .agg(*[F.sum(x).alias(x) for x in ("sales", "sales_before", "other_sales", "other_before")])
+            .withColumn("growth", F.try_divide("sales", "sales_before") - 1))

@@ -3,16 +3,17 @@
 Every reader names its columns and types up front, so a file whose columns
 arrive in another order, or with extra columns, still binds by name and
 nothing is inferred from the data. Parquet readers get column pruning and
-predicate pushdown from Catalyst for free; the CSV reader exists for the
+predicate pushdown from Catalyst for free; the CSV reader takes the
 same tables delivered as text.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from panelcast.sources.csv_files import read_csv
+
 STORE_SALES_SCHEMA = T.StructType([
     T.StructField("id", T.LongType()),
     T.StructField("date", T.DateType()),
@@ -53,6 +54,14 @@ BOOK_SALES_SCHEMA = T.StructType([
     T.StructField("paperback", T.LongType()),
 ])
 
+STORES_SCHEMA = T.StructType([
+    T.StructField("store_nbr", T.LongType()),
+    T.StructField("city", T.StringType()),
+    T.StructField("state", T.StringType()),
+    T.StructField("type", T.StringType()),
+    T.StructField("cluster", T.LongType()),
+])
+
 AR_SERIES_SCHEMA = T.StructType([
     T.StructField("t", T.LongType()),
     T.StructField("ar1", T.DoubleType()),
@@ -60,36 +69,21 @@ AR_SERIES_SCHEMA = T.StructType([
 ])
 
 
-def table_path(tables_dir: str, name: str) -> str:
-    """Location of table ``name`` inside a folder of Parquet tables."""
-    return f"{tables_dir.rstrip('/')}/{name}.parquet"
+def table_path(tables_dir: str, name: str, fmt: str = "parquet") -> str:
+    """Location of table ``name`` inside a folder of tables."""
+    return f"{tables_dir.rstrip('/')}/{name}.{fmt}"
 
 
 def _read(spark: SparkSession, path: str, schema: T.StructType, fmt: str,
           options: dict | None) -> DataFrame:
     if fmt == "csv":
-        return _read_csv(spark, path, schema, options)
+        return read_csv(spark, path, schema, options)
     reader = spark.read.schema(schema)
     for key, value in (options or {}).items():
         reader = reader.option(key, value)
     return reader.format(fmt).load(path)
 
 
-def _read_csv(spark: SparkSession, path: str, schema: T.StructType, options: dict | None) -> DataFrame:
-    """Header CSV: columns are found by header name, then cast to the declared types.
-
-    Spark binds a user schema to CSV columns by position, so a file whose
-    columns come in another order would be misread; reading text and casting
-    by name avoids that. Unparseable values become null.
-    """
-    reader = spark.read.option("header", "true").option("inferSchema", "false")
-    for key, value in (options or {}).items():
-        reader = reader.option(key, value)
-    text = reader.csv(path)
-    return text.select(*[F.expr(f"try_cast(`{f.name}` AS {f.dataType.simpleString()})").alias(f.name)
-                         for f in schema.fields])
-
-
 def read_store_sales(spark: SparkSession, path: str, fmt: str = "parquet",
                      options: dict | None = None) -> DataFrame:
     """The raw point-of-sale feed, as delivered (repeats, restatements and all)."""
@@ -124,3 +118,9 @@ def read_ar_series(spark: SparkSession, path: str, fmt: str = "parquet",
                    options: dict | None = None) -> DataFrame:
     """Two undated series ordered by an explicit position ``t``."""
     return _read(spark, path, AR_SERIES_SCHEMA, fmt, options)
+
+
+def read_stores(spark: SparkSession, path: str, fmt: str = "parquet",
+                options: dict | None = None) -> DataFrame:
+    """Where each store is; city and province are null until its address is entered."""
+    return _read(spark, path, STORES_SCHEMA, fmt, options)

@@ -9,7 +9,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ["store_sales", "promo_plan", "holiday_events", "retail_monthly", "book_sales", "ar_series"]
+TABLES = ["store_sales", "stores", "promo_plan", "holiday_events", "retail_monthly", "book_sales", "ar_series"]
 
 
 def duckdb_frame(tables_dir: str, sql: str) -> pd.DataFrame:

@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from panelcast.functions.numeric import rmsle
 from panelcast.operators.panel import period_bounds, slice_time, split_last_n
-from panelcast.sources.tables import STORE_SALES_SCHEMA, read_store_sales
+from panelcast.operators.cleaning import current_sales
+from panelcast.plans.ingest import ingest_store_sales
+from panelcast.sources.csv_files import write_csv
+from panelcast.sources.tables import STORE_SALES_SCHEMA, read_book_sales, read_store_sales
 
 
 def test_csv_feed_reads_with_declared_schema(spark, tmp_path):
@@ -25,6 +28,30 @@ def test_csv_feed_reads_with_declared_schema(spark, tmp_path):
     assert rows[8].sales != rows[8].sales  # NaN
 
 
+def test_csv_round_trip(spark, tmp_path):
+    # Made-up records with all that a careless dialect would change.
+    families = [None, "", " ", 'A "B", C', "line\nbreak\r\nand\rmore", "back\\slash\\", " outer ", "É\t'x'", "null", '"', '\\"', "\n"]
+    rows = [(i, dt.date(2017, 1, 1), 5, name, [None, float("nan"), 0.1 + 0.2, 1e-300, -0.0][i % 5], i if i % 2 else None,
+             dt.datetime(2017, 1, 2, 3, 4, 5, i)) for i, name in enumerate(families)]
+    df = spark.createDataFrame(rows, STORE_SALES_SCHEMA)
+    path = str(tmp_path / "store_sales.csv")
+    write_csv(df.where("id < 5").repartition(2), path)
+    write_csv(df.where("id >= 5").select(*sorted(df.columns)), path, mode="append")
+    again = read_store_sales(spark, path, fmt="csv")
+    assert again.schema == STORE_SALES_SCHEMA
+    assert [*map(repr, again.orderBy("id").collect())] == [*map(repr, df.orderBy("id").collect())]
+    current, other = ingest_store_sales(spark, str(tmp_path)).collect(), current_sales(df).collect()
+    assert sorted(map(repr, current)) == sorted(map(repr, other)) and current
+
+
+@pytest.mark.parametrize("line", ["x,2017-01-01,5", "1,someday,5", "1,2017-01-01,oops", "1,2017-01-01,5,6", "1,2017-01-01"])
+def test_csv_with_a_wrong_value_fails(spark, tmp_path, line):
+    path = tmp_path / "book_sales.csv"
+    path.write_text(f"hardcover,date,paperback\n1,2017-01-01,5\n{line}\n")
+    with pytest.raises(Exception):
+        read_book_sales(spark, str(path), fmt="csv").collect()
+
+
 def test_partial_date_bounds(spark):
     assert period_bounds("2017") == (dt.date(2017, 1, 1), dt.date(2017, 12, 31))
     assert period_bounds("2016-02") == (dt.date(2016, 2, 1), dt.date(2016, 2, 29))
