@@ -9,7 +9,7 @@ that the level, the effects and the family levels need.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.functions.numeric import clip_lower
@@ -18,7 +18,7 @@ from panelcast.functions.numeric import clip_lower
 HALF_LIFE_DAYS = 28
 
 
-def series_levels(history: DataFrame, keys: list[str], end: str, half_life: float = HALF_LIFE_DAYS,
+def series_levels(history: DataFrame, keys: list[str], end: str | Column, half_life: float = HALF_LIFE_DAYS,
                   promo: str = "onpromotion") -> DataFrame:
     """Weighted sums of log sales per series, over all days from its first one to ``end``.
 
@@ -27,7 +27,7 @@ def series_levels(history: DataFrame, keys: list[str], end: str, half_life: floa
     without sales; the sum of such weights has a closed form, so no row is made for it.
     """
     decay = 0.5 ** (1 / half_life)
-    age = F.datediff(F.to_date(F.lit(end)), "date")
+    age = F.datediff(F.to_date(F.lit(end)), "date")  # F.lit leaves a column as it is.
     weight = F.pow(F.lit(decay), age)
     logged = F.log1p(F.greatest(F.col("sales"), F.lit(0.0))) * weight
     promoted = F.coalesce(F.col(promo), F.lit(0)) > 0
@@ -40,7 +40,7 @@ def series_levels(history: DataFrame, keys: list[str], end: str, half_life: floa
                        ((F.col("s0") + F.col("s1")) / F.col("whole")).alias("level"))
 
 
-def log_level_forecast(levels: DataFrame, future: DataFrame, keys: list[str], group: str,
+def log_level_forecast(levels: DataFrame, future: DataFrame, keys: list[str], group: str | list[str],
                        promo: str = "onpromotion", out: str = "forecast") -> DataFrame:
     """Forecast ``future`` rows from ``levels``, the result of ``series_levels``.
 
@@ -50,7 +50,8 @@ def log_level_forecast(levels: DataFrame, future: DataFrame, keys: list[str], gr
     """
     effect = [F.try_divide(F.sum(F.col(f"s{i}") - F.col("level") * F.col(f"w{i}")), F.sum(f"w{i}")).alias(f"effect{i}")
               for i in (0, 1)]
-    groups = levels.groupBy(group).agg(
+    group = [group] if isinstance(group, str) else group
+    groups = levels.groupBy(*group).agg(
         F.try_divide(F.sum(F.col("s0") + F.col("s1")), F.sum(F.col("w0") + F.col("w1"))).alias("group_level"), *effect)
     scored = (future.join(levels.select(*keys, "level"), keys, "left")
                     .join(F.broadcast(groups), group, "left"))

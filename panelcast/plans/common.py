@@ -45,6 +45,11 @@ def feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _table(read_store_sales, spark, tables_dir, "store_sales")
 
 
+def next_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The feed of the days that the promotion plan covers, delivered after it was made."""
+    return _table(read_store_sales, spark, tables_dir, "next_sales")
+
+
 def plan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _table(read_promo_plan, spark, tables_dir, "promo_plan")
 

@@ -9,7 +9,8 @@ measured small at run time.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.ml.regression import Regressor
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelcast.functions.calendar import SEASONAL_TERMS
@@ -42,21 +43,23 @@ def _ranged(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rows.withColumn("t", position(KEY, "date", 1))
 
 
-def series_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per series: least-squares line of sales on ``t`` over the range, its length and last date."""
-    rows = _ranged(spark, tables_dir)
-    return rows.groupBy(*KEY).agg(
+def lines(rows: DataFrame, keys: list[str] = KEY) -> DataFrame:
+    """Per series: least-squares line of sales on ``t``, its length and last date."""
+    return rows.groupBy(*keys).agg(
         F.regr_slope("sales", "t").alias("b"), F.regr_intercept("sales", "t").alias("a"),
         F.count(F.lit(1)).alias("n"), F.max("date").alias("last"))
 
 
-def plan_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each plan row with its series' unclipped trend value (null without a line)."""
-    lines = series_lines(spark, tables_dir)
-    planned = C.plan(spark, tables_dir)
-    joined = planned.join(lines, KEY, "left")
+def on_lines(future: DataFrame, fitted: DataFrame, keys: list[str] = KEY) -> DataFrame:
+    """Add ``trend``, the unclipped value of the series' line on the row's date; null without a line."""
     value = F.when(F.col("n") >= 2, F.col("a") + F.col("b") * (F.col("n") + F.datediff("date", "last")))
-    return joined.select("id", *KEY, "date", "onpromotion", value.alias("trend"))
+    return future.join(fitted, keys, "left").withColumn("trend", value).drop("a", "b", "n", "last")
+
+
+def plan_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each plan row with its series' trend value."""
+    planned = C.plan(spark, tables_dir).select("id", *KEY, "date", "onpromotion")
+    return on_lines(planned, lines(_ranged(spark, tables_dir)))
 
 
 def store_family_trend_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -156,15 +159,19 @@ def store_family_rolling_features(spark: SparkSession, tables_dir: str) -> DataF
         rolling("onpromotion", "sum", -3, 3, KEY, "date").cast("long").alias("promo_sum_7"))
 
 
-def store_family_holdout_rmsle(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Holdout RMSLE of a linear trend per store and family, split at 1 July 2017."""
+def holdout_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Panel rows with their ``split`` at 1 July 2017 and the clipped trend fitted before it."""
     rows = _ranged(spark, tables_dir).withColumn("split", C.cutoff_split())
     whole = Window.partitionBy(*KEY)
     y = F.when(F.col("split") == "train", F.col("sales"))
     slope = F.regr_slope(y, F.col("t")).over(whole)
     intercept = F.regr_intercept(y, F.col("t")).over(whole)
-    scored = rows.withColumn("prediction", clip_lower(intercept + slope * F.col("t")))
-    return scored.groupBy(*KEY, "split").agg(
+    return rows.withColumn("prediction", clip_lower(intercept + slope * F.col("t")))
+
+
+def store_family_holdout_rmsle(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Holdout RMSLE of a linear trend per store and family, split at 1 July 2017."""
+    return holdout_trends(spark, tables_dir).groupBy(*KEY, "split").agg(
         F.count(F.lit(1)).alias("n_rows"), rmsle(F.col("prediction"), F.col("sales")).alias("rmsle"))
 
 
@@ -224,38 +231,38 @@ def future_covariate_features(spark: SparkSession, tables_dir: str) -> DataFrame
 STAGE2 = ["promo_feature", "family_code", "day_of_month"]
 
 
-def hybrid_plan_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Trend per series plus one pooled boosted residual model, for every plan row.
+def hybrid_forecast(rows: DataFrame, future: DataFrame, codes: DataFrame, regressor: Regressor | None = None) -> DataFrame:
+    """``future`` with ``forecast``: its ``trend`` plus what one pooled model says the trends miss.
 
-    Stage 1 is the series' linear trend (0 where it has none); stage 2 is
-    trained on the 2017 panel rows with a known promotion level and predicts
-    what the trend misses from promotions, family and day of month.
+    The second stage is trained on the panel ``rows`` with a known promotion level, from
+    promotions, family and day of month. ``codes`` numbers the families.
     """
-    codes = C.family_codes(spark, tables_dir).withColumnRenamed("code", "family_code")
+    def features(df: DataFrame, promo: Column) -> DataFrame:
+        return df.join(F.broadcast(codes.withColumnRenamed("code", "family_code")), "family", "left").withColumns({
+            "family_code": F.coalesce("family_code", F.lit(-1)), "promo_feature": promo.cast("double"),
+            "day_of_month": F.dayofmonth("date")})
+
     whole = Window.partitionBy(*KEY)
-    trend = F.regr_intercept("sales", "t").over(whole) + F.regr_slope("sales", "t").over(whole) * F.col("t")
-    # the line uses every panel row of the series; stage 2 trains on rows with a known promotion
-    rows = _ranged(spark, tables_dir).withColumn("stage1", F.coalesce(trend, F.lit(0.0)))
-    train = (rows.where(F.col("onpromotion").isNotNull())
-                 .join(F.broadcast(codes), "family")
-                 .select("sales", "stage1", F.col("onpromotion").cast("double").alias("promo_feature"),
-                         "family_code", F.dayofmonth("date").alias("day_of_month"))
-                 .withColumn("residual", F.col("sales") - F.col("stage1")))
-    model = fit_regressor(train, STAGE2, "residual")
-    plan_rows = (plan_trend(spark, tables_dir)
-                 .join(F.broadcast(codes), "family", "left")
-                 .select("id", F.coalesce("trend", F.lit(0.0)).alias("stage1"),
-                         F.coalesce(F.col("onpromotion").cast("double"), F.lit(0.0)).alias("promo_feature"),
-                         F.coalesce("family_code", F.lit(-1)).alias("family_code"),
-                         F.dayofmonth("date").alias("day_of_month")))
-    scored = model.transform(plan_rows, "stage2")
-    return scored.select("id", clip_lower(F.coalesce(F.col("stage1") + F.col("stage2"),
-                                                     F.lit(0.0))).alias("forecast"))
-
-
-def store_family_hybrid_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    line = F.regr_intercept("sales", "t").over(whole) + F.regr_slope("sales", "t").over(whole) * F.col("t")
+    # The line uses every panel row of the series; the second stage only those with a known promotion.
+    missed = rows.withColumn("residual", F.col("sales") - F.coalesce(line, F.lit(0.0)))
+    known = features(missed.where(F.col("onpromotion").isNotNull()), F.col("onpromotion"))
+    model = fit_regressor(known, STAGE2, "residual", regressor)
+    scored = model.transform(features(future, F.coalesce("onpromotion", F.lit(0))), "stage2")
+    value = clip_lower(F.coalesce(F.coalesce("trend", F.lit(0.0)) + F.col("stage2"), F.lit(0.0)))
+    return scored.select(*future.columns, value.alias("forecast"))
+
+
+def hybrid_plan_forecast(spark: SparkSession, tables_dir: str, regressor: Regressor | None = None) -> DataFrame:
+    """Trend per series plus one pooled boosted model of what it misses, for every plan row."""
+    out = hybrid_forecast(_ranged(spark, tables_dir), plan_trend(spark, tables_dir), C.family_codes(spark, tables_dir),
+                          regressor)
+    return out.select("id", "forecast")
+
+
+def store_family_hybrid_forecast(spark: SparkSession, tables_dir: str, regressor: Regressor | None = None) -> DataFrame:
     """Trend-plus-boosted-residual forecast for every plan row, written keyed by plan id."""
-    return C.publish(spark, hybrid_plan_forecast(spark, tables_dir), "store_family_hybrid_forecast")
+    return C.publish(spark, hybrid_plan_forecast(spark, tables_dir, regressor), "store_family_hybrid_forecast")
 
 
 def forecast_submission(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -357,3 +364,56 @@ def comparable_store_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
             .join(places, "store_nbr", "left").groupBy("month", "state", "family")
             .agg(*[F.sum(x).alias(x) for x in ("sales", "sales_before", "other_sales", "other_before")])
             .withColumn("growth", F.try_divide("sales", "sales_before") - 1))
+
+
+#: Days from a row to the newest sales its features use, so the last plan day has them too.
+FEATURE_AGE = 16
+
+
+def sales_features(days: DataFrame) -> DataFrame:
+    """Statistics of the series' sales up to each day: the day's own, and of the last 7 or 14 days.
+
+    ``days`` has a row for every day of a series. Statistics are null until all their days exist.
+    """
+    return days.select(
+        *KEY, "date", F.col("sales").alias("lag_16"), rolling("sales", "mean", -6, 0, KEY, "date").alias("mean_7"),
+        rolling("sales", "median", -13, 0, KEY, "date").alias("median_14"), rolling("sales", "std", -6, 0, KEY, "date").alias("std_7"))
+
+
+def event_distances(events: DataFrame, stores: DataFrame, days: DataFrame) -> DataFrame:
+    """store_nbr, date, days_to_event and days_since_event for every store and each of ``days``.
+
+    Days and events are calendar-sized, so a store's events meet its days as one array.
+    """
+    dates = store_events(events, stores).groupBy("store_nbr").agg(F.collect_set("date").alias("events"))
+    near = dates.join(F.broadcast(days.agg(F.sort_array(F.collect_set("date")).alias("days")))).select(
+        "store_nbr", "events", F.explode("days").alias("date"))
+    ahead = F.array_min(F.filter("events", lambda x: x >= F.col("date")))
+    before = F.array_max(F.filter("events", lambda x: x < F.col("date")))
+    return near.select("store_nbr", "date", F.datediff(ahead, "date").alias("days_to_event"),
+                       F.datediff("date", before).alias("days_since_event"))
+
+
+def plan_horizon_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """History and promotion plan in one feature table, from sales known 16 days ahead.
+
+    A model trained on the rows of history can forecast every plan day at once.
+    """
+    panel = C.publish(spark, C.daily_panel(spark, tables_dir).select(*KEY, "date", "sales", "onpromotion"), "feature_panel")
+    planned = C.plan(spark, tables_dir).select(*KEY, "date", F.col("id").alias("plan_id"), F.lit(None).cast("double").alias("sales"),
+                                               "onpromotion")
+    rows = panel.select(*KEY, "date", F.lit(None).cast("long").alias("plan_id"), "sales", "onpromotion").unionByName(planned)
+    # A series that ended early sold nothing since.
+    end = F.to_date(F.lit(C.RANGE_END))
+    ended = panel.groupBy(*KEY).agg(F.max("date").alias("last")).where(F.col("last") < end).select(
+        *KEY, F.explode(F.sequence(F.date_add("last", 1), end)).alias("date"), F.lit(0.0).alias("sales"))
+    recent = sales_features(panel.select(*KEY, "date", "sales").unionByName(ended)).withColumn(
+        "date", F.date_add("date", FEATURE_AGE))
+    stores = C.stores(spark, tables_dir)
+    sites = rows.select("store_nbr").distinct().join(stores, "store_nbr", "left")
+    events = event_distances(C.events(spark, tables_dir), sites, rows.select("date").distinct())
+    out = (rows.join(recent, [*KEY, "date"], "left").join(events, ["store_nbr", "date"], "left")
+           .join(stores.select("store_nbr", "type", "cluster"), "store_nbr", "left"))
+    return C.publish(spark, out.select(
+        *KEY, "date", "plan_id", "sales", "onpromotion", "lag_16", "mean_7", "median_14", "std_7", "days_to_event",
+        "days_since_event", "type", "cluster"), "plan_horizon_features")
