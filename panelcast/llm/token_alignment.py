@@ -15,6 +15,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -26,11 +27,13 @@ from tokenizers import Tokenizer
 from panelcast.llm.common import UNIT, arrow_slices, read_table, staged
 from panelcast.llm.perfect_hash import PerfectHash, dense_counts
 
-#: Characters of the distinct units that a worker remembers, and bytes of text it aligns at once.
-KEPT_CHARS = 4_000_000
+#: Distinct units that a worker remembers, and bytes of text it aligns at once.
+KEPT_UNITS = 400_000
 BYTES_AT_ONCE = 2_000_000
 #: New units that are encoded together.
 UNITS_AT_ONCE = 10_000
+#: Units that make up one text for that; short texts are quicker than long ones.
+UNITS_IN_A_TEXT = 200
 #: Bits of a pair's key that hold the second id.
 ID_BITS = 32
 
@@ -60,7 +63,7 @@ def _piece_spelling(model: SentencePieceProcessor) -> list[bytes]:
 
 
 class Aligner:
-    """Aligns texts through their distinct units, each of which is encoded once while remembered.
+    """Aligns texts through their distinct units, each of which is encoded once while it is remembered.
 
     ``sums`` has a row per unit: ids of either tokenizer, groups, and what ``score`` gives for
     its links, summed. Units whose bytes a tokenizer changes are marked in ``changed``.
@@ -86,27 +89,28 @@ class Aligner:
 
     def forget(self) -> None:
         self.known: dict[str, int] = {}
-        self.chars = 0
+        self.kept = 0
         self.groups: list[str] = []
         self.changed = np.zeros(0, bool)
         self.pairs = np.zeros(0, np.int64)
         self.sums = np.zeros((0, 3 + self.score(self.pairs).shape[1]), np.int64)
 
-    def _encode(self, text: str) -> tuple[np.ndarray, np.ndarray] | None:
-        """The ids of either tokenizer inside a text; None if one of them changes its bytes.
+    def _encode(self, units: list[str]) -> tuple[np.ndarray, np.ndarray] | None:
+        """The ids of either tokenizer for units in a row; None if one of them changes their bytes.
 
         The letter that is put first, and its piece taken off again, stands for what precedes.
         """
-        ids = (self.first.encode_batch_fast([text], add_special_tokens=False)[0].ids,
-               self.second.encode("a" + text, num_threads=1)[1:])
-        written = text.encode()
+        texts = ["".join(units[i:i + UNITS_IN_A_TEXT]) for i in range(0, len(units), UNITS_IN_A_TEXT)]
+        ids = (list(chain.from_iterable(x.ids for x in self.first.encode_batch_fast(texts, add_special_tokens=False))),
+               list(chain.from_iterable(x[1:] for x in self.second.encode(["a" + x for x in texts], num_threads=1))))
+        written = "".join(units).encode()
         if any(b"".join(map(spelled.__getitem__, x)) != written for spelled, x in zip(self.spelled, ids)):
             return None
         return np.array(ids[0], np.int64), np.array(ids[1], np.int64)
 
     def _learn(self, units: list[str]) -> None:
         """Align new units, joined to one text; one by one if that would change them."""
-        ids = self._encode("".join(units)) if len(units) == 1 or not any(x[-1].isspace() for x in units) else None
+        ids = self._encode(units) if len(units) == 1 or not any(x[-1].isspace() for x in units) else None
         if ids is None and len(units) > 1:
             odd = [x for x in units if x[-1].isspace() or "▁" in x]
             plain = [x for x in units if not (x[-1].isspace() or "▁" in x)]
@@ -122,7 +126,6 @@ class Aligner:
         scores = np.concatenate([np.zeros((1, self.sums.shape[1] - 3), np.int64), np.cumsum(self.score(pairs), 0)])
         past = np.cumsum(sizes[2])
         self.known |= zip(units, range(len(self.known), len(self.known) + len(units)))
-        self.chars += sum(map(len, units))
         self.groups += self._groups(ids, last, past)
         self.changed = np.append(self.changed, np.full(len(units), changed))
         self.pairs = np.append(self.pairs, pairs)
@@ -142,11 +145,20 @@ class Aligner:
         whole = "".join(written)
         return [whole[a:b - 1] for a, b in zip(cuts, cuts[1:])]
 
+    def _settle(self) -> None:
+        """Forget the units learnt since the first ``KEPT_UNITS`` were; common ones come early."""
+        self.kept = self.kept or len(self.known)
+        for unit in list(islice(reversed(self.known), len(self.known) - self.kept)):
+            del self.known[unit]
+        del self.groups[self.kept:]
+        self.changed, self.sums = self.changed[:self.kept], self.sums[:self.kept]
+        self.pairs = self.pairs[:self.sums[:, 2].sum()]
+
     def units(self, texts: list[str | None]) -> list[np.ndarray]:
         """The number of every unit of each text; none for a text without tokens."""
         split = [UNIT.findall(" " + text) if text else [] for text in texts]
-        if self.chars > KEPT_CHARS:
-            self.forget()
+        if len(self.known) > KEPT_UNITS:
+            self._settle()
         new = list(set().union(*split).difference(self.known))
         for i in range(0, len(new), UNITS_AT_ONCE):
             self._learn(new[i:i + UNITS_AT_ONCE])

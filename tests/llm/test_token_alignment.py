@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 from tokenizers.decoders import ByteLevel
 
 from panelcast.llm.perfect_hash import PerfectHash, dense_counts
-from panelcast.llm.token_alignment import align_tokens
+from panelcast.llm.token_alignment import Aligner, align_tokens
 
 TEXTS = [None, "", " ", "plain words, plainly put", "  two  spaces \n\n and\tlines\r\n end ", "Ünïcödé 😀😀 漢字かな。　次",
          "a<s>b </s> <|endoftext|> <unk>", "kept ▁ not", "nul \x00 byte", "x y z\x1c w\x85", "\nstarts below", "plain words",
@@ -62,6 +62,17 @@ def brute_force(texts, files):
                sum(counts[p] for p in found), ";".join(groups))
 
 
+def test_units_are_forgotten(files, monkeypatch):
+    monkeypatch.setattr("panelcast.llm.token_alignment.KEPT_UNITS", 5)
+    with open(files[0], encoding="utf-8") as a, open(files[1], "rb") as b:
+        aligner = Aligner(a.read(), b.read())
+    for text, expected in zip(TEXTS * 2, list(brute_force(TEXTS, files)) * 2):
+        units = aligner.units([text])[0]
+        assert ";".join(aligner.groups[i] for i in units) == expected[-1]
+        assert tuple(aligner.sums[units].sum(0)) == expected[:3]
+        assert len(aligner.pairs) == aligner.sums[:, 2].sum()
+
+
 def test_alignment_equals_brute_force(texts, files):
     rng = random.Random(4)
     parts = ["ab", "the", " ", "  ", "\n", "\t", "ing", "é", "\r", "漢", ".", "'s", "12", "　", "X", "▁"]
