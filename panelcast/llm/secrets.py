@@ -1,8 +1,8 @@
 """Finding credentials in text through an inverted index of three-letter sequences.
 
-Most rules can match only where certain trigrams occur. These are read off the rule's literals,
-looked up in the index, and only the documents in the intersection are searched with the
-regular expression. A rule that requires no literal is run over every document.
+Most rules can match only where certain trigrams occur. These are derived from the rule's regular
+expression and looked up in the index, and only the documents in the intersection are searched
+with it. A rule without a mandatory trigram is run over every document.
 """
 
 from __future__ import annotations
@@ -13,42 +13,44 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.llm.common import read_table
+from panelcast.llm.trigrams import trigram_query
 
 
 @dataclass(frozen=True)
 class Rule:
     """A kind of secret.
 
-    Every match holds one of ``literals`` (letters in either case if ``any_case``); without
-    literals the rule has no mandatory trigram. Matches whose ``group`` is shorter than
-    ``least`` characters are dropped after matching.
+    ``any_case`` lets A-Z match a-z too. Matches whose ``group`` is shorter than ``least``
+    characters are dropped after matching.
     """
 
     kind: str
     pattern: str
-    literals: tuple[str, ...] = ()
     any_case: bool = False
     group: int = 0
     least: int = 0
 
     def trigram_query(self) -> list[list[str]]:
-        """Alternatives, each a list of lower-case trigrams that must all be present."""
-        return [sorted({word.lower()[i:i + 3] for i in range(len(word) - 2)}) for word in self.literals]
+        """Alternatives, each a list of lower-case trigrams that must all be present; none if any text may match."""
+        return trigram_query(self.pattern)
+
+    def regex(self) -> str:
+        return f"(?i){self.pattern}" if self.any_case else self.pattern
 
 
 #: Passwords and keys in assignments, cloud access keys and long hexadecimal strings.
 BASE_RULES = (
     Rule("assign", r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
-         ("password", "passwd", "secret", "token", "api_key", "apikey"), any_case=True, group=2, least=12),
-    Rule("access", r"AKIA[A-Z0-9]+", ("AKIA",), least=18),
+         any_case=True, group=2, least=12),
+    Rule("access", r"AKIA[A-Z0-9]+", least=18),
     Rule("hex", r"[0-9a-f]{16,}"),
 )
 #: Tokens with a fixed lead and private key headers.
 TOKEN_RULES = (
-    Rule("github", r"\bgh[pousr]_[A-Za-z0-9]{36,}", ("ghp_", "gho_", "ghu_", "ghs_", "ghr_")),
-    Rule("slack", r"\bxox[abprs]-[A-Za-z0-9-]{10,}", ("xoxa-", "xoxb-", "xoxp-", "xoxr-", "xoxs-")),
-    Rule("jwt", r"\beyJ[A-Za-z0-9_-]{10,}\.eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}", ("eyJ",)),
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----", ("PRIVATE KEY-----",)),
+    Rule("github", r"\bgh[pousr]_[A-Za-z0-9]{36,}"),
+    Rule("slack", r"\bxox[abprs]-[A-Za-z0-9-]{10,}"),
+    Rule("jwt", r"\beyJ[A-Za-z0-9_-]{10,}\.eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}"),
+    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
 )
 
 
@@ -75,7 +77,7 @@ def _spans(rule: Rule, order: int) -> Column:
 
     The pieces between matches and the matches themselves give the places by their lengths.
     """
-    pattern = F.lit(f"(?i){rule.pattern}" if rule.any_case else rule.pattern)
+    pattern = F.lit(rule.regex())
     found = F.regexp_extract_all("text", pattern, F.lit(0))
     sized = F.regexp_extract_all("text", pattern, F.lit(rule.group)) if rule.group else found
     steps = F.zip_with(F.zip_with(F.split("text", pattern), found, lambda gap, hit: F.struct(
@@ -102,15 +104,15 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = BASE_RULES + TOKEN_R
     for every rule, as the index can't name them.
     """
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    indexed = tuple(rule for rule in rules if rule.literals)
+    indexed = tuple(rule for rule in rules if rule.trigram_query())
     named = texts.where("doc_id IS NOT NULL")
     hits = candidates(trigram_postings(named, indexed), indexed)
     found = texts.join(hits, "doc_id", "left")
     none = F.array().cast("array<struct<start: int, order: int, end: int, kind: string>>")
     spans = []
     for order, rule in enumerate(rules):
-        possible = (F.coalesce(F.array_contains("kinds", rule.kind), F.col("doc_id").isNull()) if rule.literals
-                    else F.rlike("text", F.lit(rule.pattern)))
+        possible = (F.coalesce(F.array_contains("kinds", rule.kind), F.col("doc_id").isNull()) if rule in indexed
+                    else F.rlike("text", F.lit(rule.regex())))
         spans.append(F.when(possible, _spans(rule, order)).otherwise(none))
     return found.select("doc_id", F.array_sort(F.concat(*spans)).alias("spans"))
 
