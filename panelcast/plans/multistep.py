@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml.regression import Regressor
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -10,7 +12,7 @@ from panelcast.operators.multistep import (
     dirrec_coefficients, direct_coefficients, lag_names, multistep_frame, pooled_cross_products,
     recursive_coefficients, step_names, step_rows,
 )
-from panelcast.functions.numeric import clip_lower
+from panelcast.functions.numeric import clip_lower, rmsle
 from panelcast.operators.panel import label_codes
 from panelcast.operators.trees import FittedModel, fit_regressor, fit_regressors
 from panelcast.operators.windows import lag_of, lead_of
@@ -196,17 +198,51 @@ def direct_tree_forecast(spark: SparkSession, tables_dir: str, regressor: Regres
     return scored.select("family", "date", F.inline(items))
 
 
-def recursive_tree_forecast(spark: SparkSession, tables_dir: str, regressor: Regressor | None = None) -> DataFrame:
-    """One boosted one-step model rolled forward 16 days on its own unclipped output."""
-    model = fit_regressor(training_table(spark, tables_dir), TREE_BASE, "y_step_1", regressor)
-    state = last_lags(spark, tables_dir)
-    lags = lag_names(LAGS)
+def roll_forward(model: FittedModel, rows: DataFrame) -> DataFrame:
+    """Add ``p_1`` to ``p_16``: a one-step model's predictions, each fed back as the newest lag."""
+    state, lags = rows, lag_names(LAGS)
     for h in range(1, STEPS + 1):
         state = model.transform(state, f"p_{h}")
         shifted = [F.col(f"p_{h}").alias(lags[0])] + [F.col(lags[k - 1]).alias(lags[k]) for k in range(1, LAGS)]
         keep = [c for c in state.columns if c not in lags]
         state = state.select(*keep, *shifted)
+    return state
+
+
+def recursive_tree_forecast(spark: SparkSession, tables_dir: str, regressor: Regressor | None = None) -> DataFrame:
+    """One boosted one-step model rolled forward 16 days on its own unclipped output."""
+    model = fit_regressor(training_table(spark, tables_dir), TREE_BASE, "y_step_1", regressor)
+    state = roll_forward(model, last_lags(spark, tables_dir))
     items = F.array(*[F.struct(F.lit(h).alias("step"), clip_lower(F.col(f"p_{h}")).alias("prediction"))
                       for h in range(1, STEPS + 1)])
     rows = state.select("family", F.inline(items))
     return rows.select("family", future_dates(F.col("step")).alias("date"), "step", "prediction")
+
+
+def compare_strategies(train: DataFrame, valid: DataFrame, regressor: Regressor | None = None) -> DataFrame:
+    """Error of each strategy at every step of the ``valid`` rows, with models that saw ``train`` only.
+
+    At the first step all strategies use the same model.
+    """
+    direct = fit_regressors(train, [(TREE_BASE, f"y_step_{h}") for h in range(1, STEPS + 1)], regressor)
+    each = valid
+    for h, model in enumerate(direct, start=1):
+        each = model.transform(each, f"p_{h}")
+    scored = {"direct": each, "recursive": roll_forward(direct[0], valid), "dirrec": score_chain(fit_dirrec(train, regressor), valid)}
+    steps = F.inline(F.array(*[F.struct(F.lit(h).alias("step"), F.col(f"y_step_{h}").alias("sales"),
+                                        clip_lower(F.col(f"p_{h}")).alias("prediction")) for h in range(1, STEPS + 1)]))
+    long = [rows.select(F.lit(name).alias("strategy"), steps) for name, rows in scored.items()]
+    return reduce(DataFrame.unionAll, long).groupBy("strategy", "step").agg(
+        F.count(F.lit(1)).alias("n_rows"), rmsle(F.col("prediction"), F.col("sales")).alias("rmsle"))
+
+
+def multistep_strategy_comparison(spark: SparkSession, tables_dir: str, regressor: Regressor | None = None) -> DataFrame:
+    """Errors of direct, recursive and chained 16-step forecasts on days after 1 July 2017.
+
+    Rows whose last target lies beyond that day are kept out of training.
+    """
+    ahead = _ranged_panel(spark, tables_dir).select(
+        "family", "date", lead_of("date", STEPS - 1, ["family"], "date").alias("last_target"))
+    table = C.materialize_small(training_table(spark, tables_dir).join(ahead, ["family", "date"]))
+    cutoff = F.to_date(F.lit(C.HOLDOUT_CUTOFF))
+    return compare_strategies(table.where(F.col("last_target") <= cutoff), table.where(F.col("date") > cutoff), regressor)
