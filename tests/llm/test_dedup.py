@@ -1,9 +1,11 @@
 """Duplicate removal against brute force over small made-up texts."""
 
+import re
 import random
 
 import numpy as np
 import pytest
+import xxhash
 
 from panelcast.llm import embedding_dedup, line_dedup, simhash, substring_dedup
 from panelcast.llm.components import components
@@ -103,3 +105,14 @@ def test_vectors_link_by_cosine(spark):
     assert [found[r[0]].n_links for r in usable] == (links.sum(1) - 1).tolist()
     assert all(found[i].n_links == 0 and found[i].component_id == i and found[i].kept for i in range(201, 207))
     assert found[200].component_id == found[0].component_id and links.sum() > 400
+
+
+def test_fingerprints_equal_bit_counts():
+    # Made-up texts; a shingle's hash is xxh64 with seed 42.
+    rng = random.Random(21)
+    for text in [None, "", " \t", "One", "one TWO", *(" ".join(rng.choices(["A", "b", "É", "x\x0by", " ", "a\n b"], k=n)) for n in range(3, 60))]:
+        words = re.findall("[^\x20\x09-\x0d]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
+        size = min(3, len(words))
+        hashes = [xxhash.xxh64_intdigest(" ".join(words[i:i + size]).encode(), 42) for i in range(len(words) - size + 1)] if words else []
+        expected = sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
+        assert simhash.fingerprint(text, 3) % (1 << 64) == expected
