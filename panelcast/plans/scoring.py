@@ -7,6 +7,7 @@ sales of the latest same weekday; ``submission``, the weighted log level with pr
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.ml.regression import Regressor
@@ -58,13 +59,17 @@ def backtest(current: DataFrame, origins: list[str], regressor: Regressor | None
     future = (levels.select(*keys, days).join(followed, [*KEY, "date"], "left").fillna(0, ["actual", "onpromotion"]))
     scored = with_naive(log_level_forecast(levels, future, keys, ["origin", "family"], out="submission"), current,
                         F.col("origin"))
-    parts = []
-    for origin in origins:
+
+    def with_hybrid(origin: str) -> DataFrame:
         seen = history.where(F.col("origin") == F.to_date(F.lit(origin))).drop("origin")
         panel = C.in_range(fill_calendar(seen, KEY, "date", {"sales": 0.0, "onpromotion": 0}))
         rows = panel.withColumn("t", position(KEY, "date", 1))
         here = on_lines(scored.where(F.col("origin") == F.to_date(F.lit(origin))), lines(rows))
-        parts.append(hybrid_forecast(rows, here, label_codes(seen, "family"), regressor))
+        return hybrid_forecast(rows, here, label_codes(seen, "family"), regressor)
+
+    # A fit is a row of small jobs, which those of other origins can fill the gaps of.
+    with ThreadPoolExecutor(len(origins)) as pool:
+        parts = list(pool.map(with_hybrid, origins))
     return reduce(DataFrame.unionByName, parts).withColumnRenamed("forecast", "hybrid")
 
 
