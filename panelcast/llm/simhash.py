@@ -82,7 +82,10 @@ def close_pairs(prints: DataFrame, max_bits: int = 3) -> DataFrame:
         for chain in range(3, segments):
             bits = cuts[i + chain] - cuts[i]
             within &= (F.col("segment") != i) | (F.bit_count(F.shiftrightunsigned(differ, BITS - bits)) < chain)
-    return (index.join(query, ["segment", "key"]).where((F.col("left_ring") < F.col("right_ring")) & within)
+    # Each fingerprint becomes dozens of rows, which its file's size doesn't show: without the hint
+    # a small file would be taken for a table to broadcast.
+    return (index.hint("merge").join(query, ["segment", "key"])
+            .where((F.col("left_ring") < F.col("right_ring")) & within)
             .select("left_id", "right_id"))
 
 

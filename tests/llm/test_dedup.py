@@ -74,6 +74,13 @@ def test_close_fingerprints_all_meet(spark):
     assert {frozenset(r) for r in found} == {frozenset(map(int, p)) for p in np.argwhere((differ > 0) & (differ <= 3))}
 
 
+def test_comparing_fingerprints_broadcasts_nothing(spark, tmp_path):
+    """Every fingerprint is looked up under dozens of keys, too many for one machine even if its file is small."""
+    spark.range(1000).selectExpr("id AS doc_id", "xxhash64(id) AS fingerprint").write.parquet(f"{tmp_path}/prints")
+    pairs = simhash.close_pairs(spark.read.parquet(f"{tmp_path}/prints"))
+    assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
+
+
 def test_documents_without_words_are_one_group(texts):
     found = {r.doc_id: (r.fingerprint, r.component_id) for r in simhash.near_duplicates(texts([*NONE, (4, "A b c"), (5, "a B  c")])).collect()}
     assert [found[i] for i in (1, 2, 3)] == [(0, 1)] * 3
