@@ -21,7 +21,8 @@ def _stars(edges: DataFrame, larger_only: bool) -> DataFrame:
         around = down
     least = (around.groupBy("node").agg(F.min("near").alias("low"))
              .select("node", F.least("node", "low").alias("root")))
-    moved = around.join(least, "node")
+    # Compressed files of links look small enough to broadcast long after they no longer are.
+    moved = around.join(least.hint("merge"), "node")
     if larger_only:
         moved = moved.where("near > node").select(F.col("near").alias("a"), F.col("root").alias("b"))
     else:
