@@ -7,10 +7,11 @@ import os
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import functions as F
 
-from panelcast.operators.trees import boosted_trees
+from panelcast.operators.trees import boosted_trees, fit_regressor, merged_examples
 from panelcast.plans import hybrid, multistep, store_family
 from panelcast.plans.oracles import oracle_queries
 from tests.compare import duckdb_frame, spark_frame
@@ -83,6 +84,17 @@ def test_any_regressor_can_be_a_stage(spark, tables):
     assert rmse(out.raw, out.sales) < rmse(out.trend_fit, out.sales)
 
 
+def test_merged_rows_give_the_same_trees(spark, few_trees):
+    rows = spark.range(4000).selectExpr("double(id % 7) AS a", "double(id % 5) AS b", "(id % 7) * (id % 5) + id % 11 AS y")
+    merged = merged_examples(rows, ["a", "b"], "y")
+    assert merged.count() == 35 and merged.agg(F.sum("_weight")).first()[0] == 4000
+    every = few_trees.copy({few_trees.featuresCol: "x", few_trees.labelCol: "y", few_trees.predictionCol: "all"}).fit(
+        VectorAssembler(inputCols=["a", "b"], outputCol="x").transform(rows))
+    scored = every.transform(VectorAssembler(inputCols=["a", "b"], outputCol="x").transform(merged))
+    pdf = spark_frame(fit_regressor(rows, ["a", "b"], "y", few_trees).transform(scored, "found").select("all", "found"))
+    assert np.allclose(pdf["all"].astype(float), pdf.found.astype(float), atol=1e-9)
+
+
 def test_boosted_pooled_regression(spark, tables):
     pdf = spark_frame(hybrid.boosted_pooled_regression(spark, tables))
     assert pdf.prediction.notna().all()
