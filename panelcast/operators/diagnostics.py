@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import math
 import sys
+from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from panelcast.operators.series_fit import gathered
 from panelcast.workers import ship_by_value
 
 
@@ -90,42 +92,40 @@ def strongest_cycles(df: DataFrame, keys: list[str], time: str, value: str, top:
     """The ``top`` Fourier frequencies of largest power per series, by FFT.
 
     Same power definition as ``periodogram`` (demeaned series, ``k = 1..n // 2``,
-    not doubled at ``k = n / 2``). Each group is one series, bounded by the
-    calendar, so its FFT is a small vectorised task; the row-by-frequency
-    expansion of ``periodogram`` would grow with the square of the length.
-    Ties in power go to the lower frequency. Series with fewer than two rows
-    give no rows.
+    not doubled at ``k = n / 2``). A series is one row of its values in order,
+    bounded by the calendar, and series of one length are transformed together;
+    the row-by-frequency expansion of ``periodogram`` would grow with the square
+    of the length. Ties in power go to the lower frequency. Series with fewer
+    than two rows or with missing values give no rows.
     """
-    key_fields = [df.schema[k] for k in keys]
-    schema = T.StructType([*key_fields,
-                           T.StructField("rank", T.IntegerType()),
-                           T.StructField("k", T.IntegerType()),
-                           T.StructField("frequency", T.DoubleType()),
-                           T.StructField("power", T.DoubleType())])
-    return df.select(*keys, time, F.col(value).cast("double").alias("_v")) \
-        .groupBy(*keys).applyInPandas(_top_cycles(keys, time, top), schema)
-
-
-def _top_cycles(keys: list[str], time: str, top: int):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(time)
-        z = pdf["_v"].to_numpy(dtype=float)
-        n = len(z)
-        cols = [*keys, "rank", "k", "frequency", "power"]
-        if n < 2 or np.isnan(z).any():
-            return pd.DataFrame(columns=cols)
-        z = z - z.mean()
-        spectrum = np.fft.rfft(z)[1:n // 2 + 1]
-        power = 2.0 * np.abs(spectrum) ** 2 / n ** 2
-        if n % 2 == 0:
-            power[-1] /= 2.0
-        ks = np.arange(1, n // 2 + 1)
-        order = np.lexsort((ks, -power))[:top]
-        out = pd.DataFrame({"rank": np.arange(1, len(order) + 1, dtype=np.int32), "k": ks[order].astype(np.int32),
-                            "frequency": ks[order] / n, "power": power[order]})
-        for key in keys:
-            out.insert(0, key, pdf[key].iloc[0])
-        return out[cols]
+    cycle = T.StructType([T.StructField("rank", T.IntegerType()), T.StructField("k", T.IntegerType()),
+                          T.StructField("frequency", T.DoubleType()), T.StructField("power", T.DoubleType())])
+    series = gathered(df.select(*keys, time, F.col(value).cast("double").alias("_v")), keys, time, ["_v"])
+    whole = series.where((F.size("_v") >= 2) & ~F.exists("_v", lambda x: x.isNull() | F.isnan(x)))
+    schema = T.StructType([*[df.schema[k] for k in keys], T.StructField("cycles", T.ArrayType(cycle))])
+    return whole.select(*keys, "_v").mapInArrow(_top_cycles(top), schema).select(*keys, F.inline("cycles"))
+
+
+def _top_cycles(top: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values = batch.column("_v")
+            sizes = values.value_lengths().to_numpy()
+            flat, starts = values.flatten().to_numpy(), np.cumsum(sizes) - sizes
+            found = np.empty(len(sizes), object)
+            for n in np.unique(sizes):
+                at = np.flatnonzero(sizes == n)
+                z = flat[starts[at, None] + np.arange(n)]
+                power = 2.0 * np.abs(np.fft.rfft(z - z.mean(axis=1, keepdims=True))[:, 1:n // 2 + 1]) ** 2 / n ** 2
+                if n % 2 == 0:
+                    power[:, -1] /= 2.0
+                best = np.argsort(-power, axis=1, kind="stable")[:, :top]
+                for i, ks, powers in zip(at, (best + 1).tolist(), np.take_along_axis(power, best, 1).tolist()):
+                    found[i] = [{"rank": rank, "k": k, "frequency": k / int(n), "power": p}
+                                for rank, (k, p) in enumerate(zip(ks, powers), 1)]
+            kind = pa.list_(pa.struct([("rank", pa.int32()), ("k", pa.int32()), ("frequency", pa.float64()), ("power", pa.float64())]))
+            keys = [name for name in batch.schema.names if name != "_v"]
+            yield pa.record_batch([*map(batch.column, keys), pa.array(found.tolist(), kind)], [*keys, "cycles"])
 
     return run
 

@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from panelcast.operators.diagnostics import partial_autocorrelation, periodogram
+from panelcast.operators.diagnostics import partial_autocorrelation, periodogram, strongest_cycles
 from panelcast.operators.regression import line_fit, ridge_line
 from panelcast.operators.windows import lag_of, position, rolling
 
@@ -104,9 +104,19 @@ def test_constant_series_has_null_statistics(spark):
 
 
 def test_strongest_cycles_match_the_periodogram(spark, series):
-    from panelcast.operators.diagnostics import strongest_cycles
-
     full = {r["k"]: r["power"] for r in periodogram(series, ["key"], "date", "y").where("key = 'a'").collect()}
     top = strongest_cycles(series, ["key"], "date", "y", 2).where("key = 'a'").orderBy("rank").collect()
     expected = sorted(full.items(), key=lambda kv: (-kv[1], kv[0]))[:2]
     assert [(r["k"], r["power"]) for r in top] == [(k, pytest.approx(p, abs=1e-9)) for k, p in expected]
+
+
+def test_strongest_cycles_take_many_series_at_once(spark):
+    """Made-up waves of different lengths; one series has a gap and one a single day."""
+    waves = spark.sql("""SELECT k, j, IF(k = 7 AND j = 3, NULL, cos(2 * pi() * 3 * j / (20 + k)) + k) AS y
+                         FROM (SELECT int(id) AS k FROM range(12)) JOIN (SELECT int(id) AS j FROM range(40))
+                         WHERE j < IF(k = 11, 1, 20 + k)""")
+    top = strongest_cycles(waves, ["k"], "j", "y", 1)
+    assert "InPandas" not in top._jdf.queryExecution().toString()  # which would call Python series by series
+    found = {r.k: r for r in top.collect()}
+    assert found.keys() == set(range(12)) - {7, 11}
+    assert all(r["rank"] == 1 and r["frequency"] == 3 / (20 + k) and abs(r.power - 0.5) < 1e-9 for k, r in found.items())
