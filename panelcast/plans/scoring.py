@@ -37,33 +37,50 @@ def with_naive(future: DataFrame, current: DataFrame, end: str | Column) -> Data
     return future.withColumn("_back", back).join(past, [*KEY, "_back"], "left").drop("_back").fillna(0.0, ["naive"])
 
 
+def last_week(current: DataFrame, end: str) -> DataFrame:
+    """The rows since the week before ``end``, all that ``with_naive`` needs for this or later ends."""
+    return current.where(F.col("date") > F.date_sub(F.to_date(F.lit(end)), 7))
+
+
 def errors() -> list[Column]:
     """The error of each forecast."""
     return [rmsle(F.col(name), F.col("actual")).alias(f"{name}_rmsle") for name in FORECASTS]
 
 
+def panel_in_range(sold: DataFrame) -> DataFrame:
+    """The calendar-complete panel of ``sold`` in the modelling range, without filling the days before it.
+
+    Of the history before the range only matters that there is one, so it counts as one day.
+    """
+    start, date = F.to_date(F.lit(C.RANGE_START)), F.col("date")
+    begun = sold.where(date < start).select(*KEY).distinct().withColumns(
+        {"date": F.date_sub(start, 1), "sales": F.lit(0.0), "onpromotion": F.lit(0).cast("long")})
+    return C.in_range(fill_calendar(sold.where(date >= start).unionByName(begun), KEY, "date", {"sales": 0.0, "onpromotion": 0}))
+
+
 def backtest(current: DataFrame, origins: list[str], regressor: Regressor | None = None) -> DataFrame:
     """The three forecasts and ``actual`` sales of all series for the 16 days after each of ``origins``.
 
     ``current`` has a row per store, family and day and is read several times. The levels of all
-    origins come from one pass; the hybrid is trained for each. Of the days after an origin the
-    models see promotions only.
+    origins come from one pass, whose forecasts are kept for the hybrid to add its own; that is
+    trained for each origin. Of the days after an origin the models see promotions only.
     """
     keys, date = ["origin", *KEY], F.col("date")
+    recent = last_week(current, min(origins))
     origin_dates = F.array(*[F.to_date(F.lit(x)) for x in origins])
     history = current.select(*KEY, "date", "sales", "onpromotion", F.explode(origin_dates).alias("origin")).where(
         date <= F.col("origin"))
     levels = series_levels(history, keys, F.col("origin"))
     days = F.explode(F.sequence(F.date_add("origin", 1), F.date_add("origin", C.MULTISTEP_STEPS))).alias("date")
-    followed = current.select(*KEY, "date", F.col("sales").alias("actual"), "onpromotion")
+    followed = recent.select(*KEY, "date", F.col("sales").alias("actual"), "onpromotion")
     future = (levels.select(*keys, days).join(followed, [*KEY, "date"], "left").fillna(0, ["actual", "onpromotion"]))
-    scored = with_naive(log_level_forecast(levels, future, keys, ["origin", "family"], out="submission"), current,
-                        F.col("origin"))
+    scored = C.publish(current.sparkSession, with_naive(
+        log_level_forecast(levels, future, keys, ["origin", "family"], out="submission"), recent, F.col("origin")),
+        "backtest_forecasts")
 
     def with_hybrid(origin: str) -> DataFrame:
-        seen = history.where(F.col("origin") == F.to_date(F.lit(origin))).drop("origin")
-        panel = C.in_range(fill_calendar(seen, KEY, "date", {"sales": 0.0, "onpromotion": 0}))
-        rows = panel.withColumn("t", position(KEY, "date", 1))
+        seen = current.select(*KEY, "date", "sales", "onpromotion").where(date <= F.to_date(F.lit(origin)))
+        rows = panel_in_range(seen).withColumn("t", position(KEY, "date", 1))
         here = on_lines(scored.where(F.col("origin") == F.to_date(F.lit(origin))), lines(rows))
         return hybrid_forecast(rows, here, label_codes(seen, "family"), regressor)
 

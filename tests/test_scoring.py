@@ -77,3 +77,16 @@ def test_backtest_and_plan_scores(spark, tmp_path, rows, quick):
     assert scores["BREAD",].naive_rmsle == pytest.approx(abs(np.log1p(naive) - np.log(8)) / 2 ** 0.5)
     ranges = scoring.plan_forecast_range(spark, str(tmp_path)).collect()
     assert len(ranges) == 3 and all(r.low <= r.high for r in ranges if r.low is not None)
+
+
+def test_panel_in_range_equals_the_whole_panel_cut(spark, tmp_path, rows):
+    M.write(tmp_path, "store_sales", M.FEED, rows)
+    sold = C.current(spark, str(tmp_path)).select("store_nbr", "family", "date", "sales", "onpromotion")
+    found, whole = scoring.panel_in_range(sold), C.in_range(C.daily_panel(spark, str(tmp_path)))
+    assert whole.count() > 0 and found.exceptAll(whole.select(found.columns)).count() == 0 == whole.select(found.columns).exceptAll(found).count()
+
+
+def test_backtest_makes_its_forecasts_once(spark, tmp_path, rows, quick):
+    M.write(tmp_path, "store_sales", M.FEED, rows)
+    found = scoring.backtest(C.publish(spark, C.current(spark, str(tmp_path)), "once"), scoring.ORIGINS, quick)
+    assert any("/backtest_forecasts/" in file for file in found.inputFiles())
