@@ -102,11 +102,15 @@ def plan_forecast_score(spark: SparkSession, tables_dir: str, regressor: Regress
 
     A plan row without a valid record sold nothing.
     """
+    # The submission takes the cores that the small jobs of the hybrid's fit leave idle.
+    with ThreadPoolExecutor(1) as pool:
+        made = pool.submit(forecast_submission, spark, tables_dir)
+        hybrid, submission = store_family_hybrid_forecast(spark, tables_dir, regressor), made.result()
     plan = C.plan(spark, tables_dir).select("id", *KEY, "date")
     reported = current_sales(C.next_feed(spark, tables_dir)).select(*KEY, "date", F.col("sales").alias("reported"))
-    scored = (with_naive(plan, C.current(spark, tables_dir), C.RANGE_END)
-              .join(forecast_submission(spark, tables_dir).withColumnRenamed("sales", "submission"), "id")
-              .join(store_family_hybrid_forecast(spark, tables_dir, regressor).withColumnRenamed("forecast", "hybrid"), "id")
+    scored = (with_naive(plan, last_week(C.current(spark, tables_dir), C.RANGE_END), C.RANGE_END)
+              .join(submission.withColumnRenamed("sales", "submission"), "id")
+              .join(hybrid.withColumnRenamed("forecast", "hybrid"), "id")
               .join(reported, [*KEY, "date"], "left").withColumn("actual", F.coalesce("reported", F.lit(0.0))))
     return scored.groupBy("family").agg(
         F.count(F.lit(1)).alias("n_rows"), F.count("reported").alias("n_reported"), *errors())

@@ -90,3 +90,14 @@ def test_backtest_makes_its_forecasts_once(spark, tmp_path, rows, quick):
     M.write(tmp_path, "store_sales", M.FEED, rows)
     found = scoring.backtest(C.publish(spark, C.current(spark, str(tmp_path)), "once"), scoring.ORIGINS, quick)
     assert any("/backtest_forecasts/" in file for file in found.inputFiles())
+
+
+def test_last_week_holds_all_naive_sales(spark, tmp_path, rows):
+    M.write(tmp_path, "store_sales", M.FEED, rows)
+    current = C.current(spark, str(tmp_path))
+    future = spark.sql("SELECT explode(sequence(DATE'2017-08-01', DATE'2017-08-16')) AS date").crossJoin(
+        current.select("store_nbr", "family").distinct())
+    week = scoring.last_week(current, "2017-07-31")
+    assert 0 < week.count() < current.count()
+    found, whole = (scoring.with_naive(future, sold, "2017-07-31") for sold in (week, current))
+    assert found.where("naive > 0").count() > 0 == found.exceptAll(whole).count()
