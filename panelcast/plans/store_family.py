@@ -136,7 +136,7 @@ def point_in_time_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     trained on them sees what it will see in use.
     """
     names = [f"known_{k}" for k in range(1, RECENT_DAYS + 1)]
-    days = known_sales(C.feed(spark, tables_dir)).fillna(0.0, names)
+    days = C.by_series(spark, tables_dir, known_sales(C.feed(spark, tables_dir)).fillna(0.0, names))
     panel = fill_calendar(days, KEY, "date", dict.fromkeys(["sales", *names], 0.0))
     series = Window.partitionBy(*KEY).orderBy("date")
     before = [(F.lag(name, k).over(series), F.lag("sales", k).over(series)) for k, name in enumerate(names, 1)]

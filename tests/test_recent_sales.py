@@ -5,7 +5,7 @@ import random
 
 import pytest
 
-from panelcast.plans import store_family
+from panelcast.plans import common, store_family
 from tests import made_tables as M
 
 
@@ -39,3 +39,10 @@ def test_uplift_of_promoted_rows_only(spark, tmp_path):
     assert found["BREAD", 1].uplift == 0 and found["NEW", 1].uplift == 0
     assert found["BREAD", 20].uplift > 1
     assert all(r.uplift == pytest.approx(r.planned - r.unpromoted) and r.unpromoted >= 0 for r in found.values())
+
+
+def test_a_larger_feed_has_more_tasks_not_larger_ones(spark, tmp_path, monkeypatch):
+    M.write(tmp_path, "store_sales", M.FEED, M.feed_rows(random.Random(4), [40, 9, 60]))
+    monkeypatch.setattr(common, "SERIES_TASK_BYTES", 100)
+    stored = (tmp_path / "store_sales.parquet").stat().st_size
+    assert store_family.point_in_time_features(spark, str(tmp_path)).rdd.getNumPartitions() == stored // 100 > 20
