@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelcast.functions.calendar import SEASONAL_TERMS
-from panelcast.functions.numeric import clip_lower, rmsle
+from panelcast.functions.numeric import clip_lower, guarded, rmsle
 from panelcast.operators.cleaning import valid_rows
 from panelcast.operators.design import with_seasonal_design
 from panelcast.operators.level import log_level_forecast, promotion_lift, series_levels
@@ -370,14 +370,18 @@ def comparable_store_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
 FEATURE_AGE = 16
 
 
-def sales_features(days: DataFrame) -> DataFrame:
-    """Statistics of the series' sales up to each day: the day's own, and of the last 7 or 14 days.
+def sales_features(age: int) -> list[Column]:
+    """Statistics of the series' sales up to ``age`` days before each row: that day's, and of 7 or 14 days.
 
-    ``days`` has a row for every day of a series. Statistics are null until all their days exist.
+    The rows need a ``day`` number. They may repeat a day as long as only one of its rows has
+    ``sales``. Statistics are null until all their days have sales.
     """
-    return days.select(
-        *KEY, "date", F.col("sales").alias("lag_16"), rolling("sales", "mean", -6, 0, KEY, "date").alias("mean_7"),
-        rolling("sales", "median", -13, 0, KEY, "date").alias("median_14"), rolling("sales", "std", -6, 0, KEY, "date").alias("std_7"))
+    def over(value: Column, days: int) -> Column:
+        frame = Window.partitionBy(*KEY).orderBy("day").rangeBetween(1 - age - days, -age)
+        return guarded(value.over(frame), F.count("sales").over(frame), days)
+
+    return [over(F.max("sales"), 1).alias(f"lag_{age}"), over(F.avg("sales"), 7).alias("mean_7"),
+            over(F.percentile("sales", F.lit(0.5)), 14).alias("median_14"), over(F.stddev_samp("sales"), 7).alias("std_7")]
 
 
 def event_distances(events: DataFrame, stores: DataFrame, days: DataFrame) -> DataFrame:
@@ -397,23 +401,27 @@ def event_distances(events: DataFrame, stores: DataFrame, days: DataFrame) -> Da
 def plan_horizon_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """History and promotion plan in one feature table, from sales known 16 days ahead.
 
-    A model trained on the rows of history can forecast every plan day at once.
+    A model trained on the rows of history can forecast every plan day at once. History and plan
+    are dealt by series once; what is known of stores and days is small and joined to them there.
     """
     panel = C.publish(spark, C.daily_panel(spark, tables_dir).select(*KEY, "date", "sales", "onpromotion"), "feature_panel")
-    planned = C.plan(spark, tables_dir).select(*KEY, "date", F.col("id").alias("plan_id"), F.lit(None).cast("double").alias("sales"),
-                                               "onpromotion")
-    rows = panel.select(*KEY, "date", F.lit(None).cast("long").alias("plan_id"), "sales", "onpromotion").unionByName(planned)
+    planned = C.plan(spark, tables_dir).select(*KEY, "date", "onpromotion", F.col("id").alias("plan_id"))
     # A series that ended early sold nothing since.
     end = F.to_date(F.lit(C.RANGE_END))
     ended = panel.groupBy(*KEY).agg(F.max("date").alias("last")).where(F.col("last") < end).select(
-        *KEY, F.explode(F.sequence(F.date_add("last", 1), end)).alias("date"), F.lit(0.0).alias("sales"))
-    recent = sales_features(panel.select(*KEY, "date", "sales").unionByName(ended)).withColumn(
-        "date", F.date_add("date", FEATURE_AGE))
-    stores = C.stores(spark, tables_dir)
-    sites = rows.select("store_nbr").distinct().join(stores, "store_nbr", "left")
-    events = event_distances(C.events(spark, tables_dir), sites, rows.select("date").distinct())
-    out = (rows.join(recent, [*KEY, "date"], "left").join(events, ["store_nbr", "date"], "left")
-           .join(stores.select("store_nbr", "type", "cluster"), "store_nbr", "left"))
+        *KEY, F.explode(F.sequence(F.date_add("last", 1), end)).alias("date"), F.lit(0.0).alias("sales"), F.lit(True).alias("ended"))
+    rows = panel.unionByName(planned, allowMissingColumns=True).unionByName(ended, allowMissingColumns=True)
+    recent = C.by_series(spark, tables_dir, rows).withColumn("day", F.unix_date("date")).select(
+        *rows.columns, *sales_features(FEATURE_AGE)).where(F.col("ended").isNull())
+    # Stores of one city keep the same events, so one of them stands for all; a store that isn't listed has no city.
+    stores = C.stores(spark, tables_dir).withColumn("site", F.min("store_nbr").over(Window.partitionBy("state", "city")))
+    unlisted = spark.range(1).select(*[F.lit(None).cast(kind).alias(name) for name, kind in
+                                       (("site", "long"), ("state", "string"), ("city", "string"))])
+    sites = stores.select("site", "state", "city").distinct().unionByName(unlisted).withColumnRenamed("site", "store_nbr")
+    days = panel.select("date").union(planned.select("date")).distinct()
+    events = event_distances(C.events(spark, tables_dir), sites, days).withColumnsRenamed({"store_nbr": "at", "date": "on"})
+    out = (recent.join(stores.select("store_nbr", "type", "cluster", "site"), "store_nbr", "left")
+           .join(F.broadcast(events), F.col("site").eqNullSafe(F.col("at")) & (F.col("date") == F.col("on")), "left"))
     return C.publish(spark, out.select(
         *KEY, "date", "plan_id", "sales", "onpromotion", "lag_16", "mean_7", "median_14", "std_7", "days_to_event",
         "days_since_event", "type", "cluster"), "plan_horizon_features")
