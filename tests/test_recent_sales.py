@@ -46,3 +46,10 @@ def test_a_larger_feed_has_more_tasks_not_larger_ones(spark, tmp_path, monkeypat
     monkeypatch.setattr(common, "SERIES_TASK_BYTES", 100)
     stored = (tmp_path / "store_sales.parquet").stat().st_size
     assert store_family.point_in_time_features(spark, str(tmp_path)).rdd.getNumPartitions() == stored // 100 > 20
+
+
+def test_panels_of_a_larger_feed_have_more_tasks(spark, tmp_path, monkeypatch):
+    M.write(tmp_path, "store_sales", M.FEED, M.feed_rows(random.Random(4), [40, 9, 60]))
+    monkeypatch.setattr(common, "SERIES_TASK_BYTES", 100)
+    stored = (tmp_path / "store_sales.parquet").stat().st_size
+    assert common.daily_panel_in_range(spark, str(tmp_path)).rdd.getNumPartitions() == stored // 100
