@@ -53,3 +53,4 @@ def test_panels_of_a_larger_feed_have_more_tasks(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(common, "SERIES_TASK_BYTES", 100)
     stored = (tmp_path / "store_sales.parquet").stat().st_size
     assert common.daily_panel_in_range(spark, str(tmp_path)).rdd.getNumPartitions() == stored // 100
+    assert common.daily_panel(spark, str(tmp_path)).rdd.getNumPartitions() == stored // 100
