@@ -54,3 +54,11 @@ def test_panels_of_a_larger_feed_have_more_tasks(spark, tmp_path, monkeypatch):
     stored = (tmp_path / "store_sales.parquet").stat().st_size
     assert common.daily_panel_in_range(spark, str(tmp_path)).rdd.getNumPartitions() == stored // 100
     assert common.daily_panel(spark, str(tmp_path)).rdd.getNumPartitions() == stored // 100
+
+
+def test_plan_rows_see_the_sales_before_them_without_a_join(spark):
+    rows = [(1, "BREAD", day, float(day * day)) for day in range(1, 11)] + [(1, "BREAD", 12, None)] * 2 + [(2, "BREAD", 12, None)]
+    found = spark.createDataFrame(rows, "store_nbr long, family string, day int, sales double").select(
+        "store_nbr", "day", *store_family.sales_features(2))
+    planned = [tuple(r)[2:5] for r in found.where("day = 12").orderBy("store_nbr").collect()]
+    assert planned == [(100.0, sum(day * day for day in range(4, 11)) / 7, None)] * 2 + [(None, None, None)]
